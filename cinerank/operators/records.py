@@ -39,27 +39,36 @@ def extract_metadata(records: DataFrame) -> DataFrame:
     return valid.select("imdb_id", *metadata_fields(F.col("raw")))
 
 
-def latest_fetch_records(records: DataFrame) -> DataFrame:
-    """One record per id: successes before errors, then latest, then smallest raw.
+def kept_record() -> F.Column:
+    """Aggregate choosing an id's record: successes before errors, then the
+    latest ``fetched_at``, then the smallest raw text.
 
     ``min_by`` over an ordering struct is a partially aggregated reduction,
     so an id fetched many times is combined map-side and never gathered in
-    one task.
+    one task; it also runs as streaming state.
     """
-    c = classify_records(records).filter("is_object")
     order = F.struct(F.col("is_error"), F.negative(F.unix_micros("fetched_at")), F.col("raw"))
-    kept = F.min_by(F.struct("fetched_at", "raw", "is_error"), order)
-    return c.groupBy("imdb_id").agg(kept.alias("k")).select(
+    return F.min_by(F.struct("fetched_at", "raw", "is_error"), order)
+
+
+def latest_fetch_records(records: DataFrame) -> DataFrame:
+    """One record per id, chosen by ``kept_record``."""
+    c = classify_records(records).filter("is_object")
+    return c.groupBy("imdb_id").agg(kept_record().alias("k")).select(
         "imdb_id", "k.fetched_at", "k.raw", "k.is_error")
 
 
-def enrich_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
-    """Catalog movies with the fields of their kept record (inner join)."""
-    latest = latest_fetch_records(records)
+def attach_metadata(catalog: DataFrame, latest: DataFrame) -> DataFrame:
+    """Catalog movies joined to their kept record's metadata fields."""
     joined = catalog.join(latest.select("imdb_id", "raw"), "imdb_id", "inner")
     return joined.select(*catalog.columns, *metadata_fields(F.col("raw")))
 
 
+def enrich_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:
+    """Catalog movies with the fields of their kept record (inner join)."""
+    return attach_metadata(catalog, latest_fetch_records(records))
+
+
 def metadata_completeness(enriched: DataFrame, fields=METADATA_FIELDS) -> DataFrame:
     """Per field: movies, nulls, ``'N/A'`` placeholders and real values.
 

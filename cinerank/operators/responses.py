@@ -33,21 +33,28 @@ def with_result_list(responses: DataFrame) -> DataFrame:
         "n_items", F.when(n_items >= 0, n_items))
 
 
-def request_outcomes(responses: DataFrame) -> DataFrame:
-    """Per request: outcome, chosen attempt, result count, error status, first time.
-
-    Every aggregate is a minimum or maximum over structs, or a distinct
-    count, so repeated log rows change nothing and the single shuffle on
-    ``request_id`` is partially aggregated.
+def outcome_aggregates(streaming: bool = False) -> list:
+    """Per-request aggregates over rows carrying ``parsed`` and ``n_items``.
+
+    Every aggregate is a minimum or maximum over structs, or a count of
+    distinct attempts, so repeated log rows change nothing and the grouping
+    on ``request_id`` is partially aggregated.  Streaming aggregation has no
+    distinct count, so there the attempts are kept as a set per request
+    (a request has a handful of endpoint attempts).
     """
-    r = with_result_list(responses)
     usable = is_2xx(F.col("status")) & F.col("parsed") & (F.coalesce(F.col("n_items"), F.lit(0)) > 0)
-    agg = r.groupBy("request_id").agg(
+    n_attempts = F.size(F.collect_set("attempt")) if streaming else F.countDistinct("attempt")
+    return [
         F.min(F.struct("attempt", "query_text")).alias("_first"),
-        F.countDistinct("attempt").cast("int").alias("n_attempts"),
+        n_attempts.cast("int").alias("n_attempts"),
         F.min(F.when(usable, F.struct("attempt", "n_items"))).alias("_ok"),
         F.max(F.when(~is_2xx(F.col("status")), F.struct("attempt", "status"))).alias("_err"),
-        F.min("received_at").alias("first_received_at"))
+        F.min("received_at").alias("first_received_at"),
+    ]
+
+
+def finish_outcomes(agg: DataFrame) -> DataFrame:
+    """Outcome columns from the per-request aggregates."""
     outcome = (F.when(F.col("_ok").isNotNull(), "ok")
                .when(F.col("_err").isNotNull(), "error").otherwise("no_results"))
     return agg.select(
@@ -59,6 +66,12 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
         "first_received_at")
 
 
+def request_outcomes(responses: DataFrame) -> DataFrame:
+    """Per request: outcome, chosen attempt, result count, error status, first time."""
+    agg = with_result_list(responses).groupBy("request_id").agg(*outcome_aggregates())
+    return finish_outcomes(agg)
+
+
 PICK_COLUMNS = ["request_id", "query_text", "n_attempts", "outcome", "chosen_attempt",
                 "n_results", "error_status"]
 

@@ -61,6 +61,28 @@ def search_outcome_daily(responses: DataFrame) -> DataFrame:
     return agg.withColumn("ok_rate", F.col("n_ok") / F.col("n_requests"))
 
 
+def hourly_volume_aggregates() -> list:
+    """Hourly counts over rows that are already one per (request_id, attempt)."""
+    from cinerank.operators.responses import is_2xx
+    return [
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.count_if(F.col("attempt") == 1).cast("bigint").alias("n_requests"),
+        F.count_if(~F.coalesce(is_2xx(F.col("status")), F.lit(False))).cast("bigint").alias("n_errors"),
+    ]
+
+
+def received_hour(col: str = "received_at") -> F.Column:
+    """The UTC hour an attempt was received in."""
+    return F.date_trunc("hour", F.col(col)).alias("hour")
+
+
+def search_volume_hourly(responses: DataFrame) -> DataFrame:
+    """Per UTC hour of receipt: distinct attempts, new requests (attempt 1)
+    and failed attempts (status outside 200-299); logged copies count once."""
+    pairs = responses.dropDuplicates(["request_id", "attempt"])
+    return pairs.groupBy(received_hour()).agg(*hourly_volume_aggregates())
+
+
 def approx_distinct_search_texts(responses: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Requests (exact) and distinct texts (HyperLogLog++ estimate) per day."""
     return search_requests(responses).groupBy("day").agg(

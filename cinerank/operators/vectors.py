@@ -77,6 +77,13 @@ def normalize_vectors(table: DataFrame, col: str = "embedding", eps: float = EPS
     return with_norm.select("imdb_id", unit.alias("unit"), "norm")
 
 
+def winning_update() -> F.Column:
+    """Aggregate choosing an id's update: latest ``updated_at``, then the
+    smallest title, then the smallest embedding."""
+    order = F.struct(F.negative(F.unix_micros("updated_at")), F.col("title"), F.col("embedding"))
+    return F.min_by(F.struct("title", "embedding"), order)
+
+
 def upsert_vectors(current: DataFrame, updates: DataFrame, dim: int = DIM) -> DataFrame:
     """Insert new ids and replace existing ones with their winning update.
 
@@ -87,8 +94,7 @@ def upsert_vectors(current: DataFrame, updates: DataFrame, dim: int = DIM) -> Da
     or in pieces, gives the same table.
     """
     ok = updates.filter(valid_vector(F.col("embedding"), dim))
-    order = F.struct(F.negative(F.unix_micros("updated_at")), F.col("title"), F.col("embedding"))
-    win = ok.groupBy("imdb_id").agg(F.min_by(F.struct("title", "embedding"), order).alias("w"))
+    win = ok.groupBy("imdb_id").agg(winning_update().alias("w"))
     winners = win.select("imdb_id", "w.title", "w.embedding")
     kept = current.select(VECTOR_COLUMNS).join(winners.select("imdb_id"), "imdb_id", "left_anti")
     return kept.unionByName(winners)

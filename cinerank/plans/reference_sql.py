@@ -162,6 +162,30 @@ def _ndcg(src: str, k: int, name: str) -> str:
   GROUP BY query_id)"""
 
 
+# Vector updates: per id the latest valid update wins (then smallest title,
+# then smallest embedding); ids without one keep their collection row.
+UPSERTED = """
+upd AS (
+  SELECT imdb_id, title, embedding, updated_at FROM vector_updates
+  WHERE coalesce(len(embedding) = 384
+                 AND list_bool_and(list_transform(embedding, lambda x: NOT isnan(x) AND NOT isinf(x))), false)),
+winner AS (
+  SELECT imdb_id, title, embedding FROM (
+    SELECT *, row_number() OVER (PARTITION BY imdb_id ORDER BY updated_at DESC, title, embedding) AS rn
+    FROM upd) WHERE rn = 1),
+upserted AS (
+  SELECT imdb_id, title, embedding FROM vt WHERE imdb_id NOT IN (SELECT imdb_id FROM winner)
+  UNION ALL SELECT imdb_id, title, embedding FROM winner)"""
+
+# Hourly search volume over distinct (request_id, attempt) pairs.
+HOURLY_VOLUME = """WITH
+pairs AS (SELECT DISTINCT request_id, attempt, status, date_trunc('hour', received_at) AS hour
+          FROM search_responses)
+SELECT hour, count(*) AS n_attempts, count(*) FILTER (WHERE attempt = 1) AS n_requests,
+       count(*) FILTER (WHERE status NOT BETWEEN 200 AND 299) AS n_errors
+FROM pairs GROUP BY hour"""
+
+
 def _with(body: str, select: str) -> str:
     return "WITH" + body + "\n" + select
 
@@ -298,4 +322,8 @@ counts AS (SELECT text, count(*) AS n_requests FROM norm WHERE text <> '' GROUP
 SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, text) AS INTEGER) AS text_rank, text, n_requests,
        n_requests / (SELECT sum(n_requests) FROM counts) AS share
 FROM counts ORDER BY n_requests DESC, text LIMIT 20""",
+    "stream_enrich_catalog": _with(ENRICHED, "SELECT * FROM enriched"),
+    "upsert_vectors": _with(VECTORS + "," + UPSERTED, "SELECT imdb_id, title, embedding FROM upserted"),
+    "stream_vector_upserts": _with(VECTORS + "," + UPSERTED, "SELECT imdb_id, title, embedding FROM upserted"),
+    "stream_search_volume_hourly": HOURLY_VOLUME,
 }
