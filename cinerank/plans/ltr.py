@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.operators import ann
 from cinerank.operators import candidates as cand_ops
 from cinerank.operators import features as fe
 from cinerank.operators import labels as lab
@@ -116,6 +117,20 @@ def _labelled(candidates: DataFrame, queries: DataFrame) -> DataFrame:
     return lab.grade_labels(scored, N_GRADES).drop("emphasis")
 
 
+def approx_retrieve_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """About the top-100 movies per synthetic query from an IVF index.
+
+    Same queries, movies and columns as ``retrieve_candidates``; each
+    returned similarity is exact, and a neighbour is missed only when it
+    sits in a list the query did not probe.
+    """
+    enriched = enriched_table(spark, root)
+    queries = _queries(enriched)
+    index = ann.build_ivf(cand_ops.usable_movies(enriched, vector_table(spark, root)))
+    qv = cand_ops.query_vectors_for(queries, Tables(spark, root).query_vectors)
+    return cand_ops.attach_features(ann.ivf_top_k(qv, index, K_CANDIDATES), queries, enriched)
+
+
 def relevance_labels(spark: SparkSession, root: str) -> DataFrame:
     """Relevance score and grade of every retrieved candidate."""
     enriched = enriched_table(spark, root)
