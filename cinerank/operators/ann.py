@@ -1,7 +1,7 @@
 """Approximate cosine top-k with an inverted-file (IVF) index.
 
 The index partitions the unit movie vectors into ``n_lists`` lists with
-Spark ML's k-means.  On unit vectors squared Euclidean distance orders
+Spark ML's k-means, and files each movie under its two nearest lists.  On unit vectors squared Euclidean distance orders
 like cosine distance, and it also accepts the zero vectors that a
 collection may hold (their cosine with anything is 0).  A query probes its nearest lists,
 in order, until they hold at least ``min_candidates`` movies, and is
@@ -39,32 +39,55 @@ MAX_LISTS = 4096
 
 
 class IvfIndex:
-    """Centroids, list sizes and the movie table tagged with its list."""
+    """Centroids, list sizes and the movie table tagged with its lists."""
 
     def __init__(self, centroids: np.ndarray, sizes: np.ndarray, movies: DataFrame):
         self.centroids = centroids
         self.sizes = sizes
-        self.movies = movies  # imdb_id, embedding, list_id
+        self.movies = movies  # imdb_id, embedding, lists (array<int>, nearest first)
+
+
+def _assign_fn(centroids_bc, n_assign: int, dim: int, eps: float):
+    def assign(batches):
+        cents = centroids_bc.value
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            flat = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
+            mu = _unit_rows(flat.astype(np.float64).reshape(batch.num_rows, dim), eps)
+            near = np.argsort(-(mu @ cents.T), axis=1, kind="stable")[:, :n_assign].astype(np.int32)
+            lists = pa.FixedSizeListArray.from_arrays(pa.array(near.reshape(-1), pa.int32()), n_assign)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("imdb_id"), batch.column("embedding"), lists.cast(pa.list_(pa.int32()))],
+                names=["imdb_id", "embedding", "lists"])
+    return assign
+
 
+def build_ivf(movies: DataFrame, dim: int = 384, n_lists: int | None = None, n_assign: int = 2,
+              seed: int = 0, max_iter: int = 20, eps: float = EPS) -> IvfIndex:
+    """Cluster unit movie vectors into lists (default about sqrt(movies)).
 
-def build_ivf(movies: DataFrame, dim: int = 384, n_lists: int | None = None, seed: int = 0,
-              max_iter: int = 20, eps: float = EPS) -> IvfIndex:
-    """Cluster unit movie vectors into lists (default about sqrt(movies))."""
+    Each movie joins its ``n_assign`` nearest lists, so a movie near a list
+    boundary is found from either side; it stays one row, so a query
+    probing several of its lists still scores it once.
+    """
     m = movies.filter(F.size("embedding") == dim).select("imdb_id", "embedding")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0).cast("double"),
                               lambda acc, x: acc + x.cast("double") * x.cast("double")))
     unit = F.transform("embedding", lambda x: x.cast("double") / (norm + F.lit(eps)))
-    feats = m.withColumn("_v", array_to_vector(unit))
+    feats = m.select(array_to_vector(unit).alias("_v"))
     if n_lists is None:
         n_lists = max(1, min(MAX_LISTS, round(math.sqrt(max(1, m.count())))))
-    km = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="_v",
-                predictionCol="list_id").fit(feats)
+    km = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="_v").fit(feats)
     centroids = _unit_rows(np.asarray(km.clusterCenters(), dtype=np.float64), eps)
-    tagged = km.transform(feats).select("imdb_id", "embedding", F.col("list_id").cast("int"))
-    tagged = tagged.checkpoint()
+    n_assign = max(1, min(n_assign, len(centroids)))
+    ship_package(m.sparkSession)
+    bc = m.sparkSession.sparkContext.broadcast(centroids)
+    tagged = m.mapInArrow(_assign_fn(bc, n_assign, dim, eps),
+                          "imdb_id string, embedding array<float>, lists array<int>").checkpoint()
     sizes = np.zeros(len(centroids), dtype=np.int64)
-    for r in tagged.groupBy("list_id").count().collect():
-        sizes[r["list_id"]] = r["count"]
+    for r in tagged.select(F.explode("lists").alias("l")).groupBy("l").count().collect():
+        sizes[r["l"]] = r["count"]
     return IvfIndex(centroids, sizes, tagged)
 
 
@@ -85,7 +108,7 @@ def ivf_top_k(queries: DataFrame, index: IvfIndex, k: int, key: str = "query_id"
               dim: int = 384, min_candidates: int | None = None, min_probe: int = 2,
               eps: float = EPS, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """About the ``k`` most similar movies per query: ``key, imdb_id, sim, rank``."""
-    min_candidates = min_candidates or 20 * k
+    min_candidates = min_candidates or max(20 * k, int(0.05 * index.sizes.sum()))
     q, _ = _prepare(queries, index.movies, key, dim)
     ship_package(q.sparkSession)
     ktype = _key_arrow_type(q, key)
@@ -105,14 +128,16 @@ def ivf_top_k(queries: DataFrame, index: IvfIndex, k: int, key: str = "query_id"
                 if batch.num_rows == 0:
                     continue
                 ids = batch.column("imdb_id").to_numpy(zero_copy_only=False)
-                lists = batch.column("list_id").to_numpy(zero_copy_only=False)
+                n_assign = len(batch.column("lists")[0])
+                lists = batch.column("lists").flatten().to_numpy(zero_copy_only=False).reshape(-1, n_assign)
                 flat = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
                 mu = _unit_rows(flat.astype(np.float64).reshape(len(ids), dim), eps)
-                for lst in np.unique(lists):
-                    rows = np.flatnonzero(lists == lst)
-                    qs = np.flatnonzero(probe[:, lst])
+                combos, which = np.unique(lists, axis=0, return_inverse=True)
+                for c, combo in enumerate(combos):
+                    qs = np.flatnonzero(probe[:, combo].any(axis=1))
                     if len(qs) == 0:
                         continue
+                    rows = np.flatnonzero(which.reshape(-1) == c)
                     top = _local_top_k(mu[rows] @ qu[qs].T, ids[rows], k)
                     top["q"] = qs[top["q"].to_numpy()]
                     parts.append(top)
