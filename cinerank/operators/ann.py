@@ -25,6 +25,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -36,6 +37,7 @@ from cinerank.operators.retrieval import (DEFAULT_BLOCK_ROWS, _finish_top_k, _ke
 from cinerank.session import ship_package
 
 MAX_LISTS = 4096
+TRAIN_PER_LIST = 256
 
 
 class IvfIndex:
@@ -64,21 +66,30 @@ def _assign_fn(centroids_bc, n_assign: int, dim: int, eps: float):
 
 
 def build_ivf(movies: DataFrame, dim: int = 384, n_lists: int | None = None, n_assign: int = 2,
-              seed: int = 0, max_iter: int = 20, eps: float = EPS) -> IvfIndex:
+              seed: int = 0, max_iter: int = 10, eps: float = EPS) -> IvfIndex:
     """Cluster unit movie vectors into lists (default about sqrt(movies)).
 
     Each movie joins its ``n_assign`` nearest lists, so a movie near a list
     boundary is found from either side; it stays one row, so a query
     probing several of its lists still scores it once.
     """
-    m = movies.filter(F.size("embedding") == dim).select("imdb_id", "embedding")
+    # Stored once: k-means passes over its input many times, and later the
+    # list assignment reads the same rows.
+    m = movies.filter(F.size("embedding") == dim).select("imdb_id", "embedding").checkpoint()
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0).cast("double"),
                               lambda acc, x: acc + x.cast("double") * x.cast("double")))
     unit = F.transform("embedding", lambda x: x.cast("double") / (norm + F.lit(eps)))
-    feats = m.select(array_to_vector(unit).alias("_v"))
+    n = m.count()
     if n_lists is None:
-        n_lists = max(1, min(MAX_LISTS, round(math.sqrt(max(1, m.count())))))
+        n_lists = max(1, min(MAX_LISTS, round(math.sqrt(max(1, n)))))
+    # The centroids are learned from at most TRAIN_PER_LIST points per list,
+    # a seeded sample, so training cost stays bounded as the collection
+    # grows; every movie is still assigned to lists below.
+    train = m if n <= TRAIN_PER_LIST * n_lists else m.sample(
+        fraction=min(1.0, 1.2 * TRAIN_PER_LIST * n_lists / n), seed=seed)
+    feats = train.select(array_to_vector(unit).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
     km = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="_v").fit(feats)
+    feats.unpersist()
     centroids = _unit_rows(np.asarray(km.clusterCenters(), dtype=np.float64), eps)
     n_assign = max(1, min(n_assign, len(centroids)))
     ship_package(m.sparkSession)
