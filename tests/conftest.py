@@ -45,3 +45,9 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
