@@ -206,71 +206,117 @@ SELECT {k} AS k,
   (SELECT avg(CASE WHEN ideal_dcg > 0 THEN dcg / ideal_dcg ELSE 0 END) FROM nd{k}) AS mean_per_query,
   (SELECT count(*) FROM nd{k}) AS n_queries""" for k in _REPORT_KS)
 
-ORACLE_SQL: dict[str, str] = {
-    "build_catalog": _with(CATALOG, "SELECT * FROM catalog"),
-    "pending_fetch_ids": _with(CATALOG + "," + CHECKPOINT,
-                               "SELECT imdb_id FROM catalog WHERE imdb_id NOT IN (SELECT imdb_id FROM ckpt)"),
-    "fetch_progress": _with(CATALOG + "," + CHECKPOINT, """SELECT
+# Reference SQL of the build_catalog job.
+BUILD_CATALOG_SQL = _with(CATALOG, "SELECT * FROM catalog")
+
+# Reference SQL of the pending_fetch_ids job.
+PENDING_FETCH_IDS_SQL = _with(CATALOG + "," + CHECKPOINT,
+                               "SELECT imdb_id FROM catalog WHERE imdb_id NOT IN (SELECT imdb_id FROM ckpt)")
+
+# Reference SQL of the fetch_progress job.
+FETCH_PROGRESS_SQL = _with(CATALOG + "," + CHECKPOINT, """SELECT
   (SELECT count(*) FROM catalog) AS total_ids,
   (SELECT count(DISTINCT imdb_id) FROM ckpt) AS processed_ids,
-  (SELECT count(*) FROM catalog WHERE imdb_id NOT IN (SELECT imdb_id FROM ckpt)) AS remaining_ids"""),
-    "reconcile_checkpoint": _with(RECORDS, "SELECT DISTINCT imdb_id FROM recs WHERE is_object"),
-    "invalid_fetch_records": _with(RECORDS, "SELECT imdb_id, fetched_at, raw FROM recs WHERE NOT is_object"),
-    "latest_fetch_records": _with(RECORDS, "SELECT imdb_id, fetched_at, raw, is_error FROM latest"),
-    "extract_metadata": _with(RECORDS, """SELECT imdb_id,
+  (SELECT count(*) FROM catalog WHERE imdb_id NOT IN (SELECT imdb_id FROM ckpt)) AS remaining_ids""")
+
+# Reference SQL of the reconcile_checkpoint job.
+RECONCILE_CHECKPOINT_SQL = _with(RECORDS, "SELECT DISTINCT imdb_id FROM recs WHERE is_object")
+
+# Reference SQL of the invalid_fetch_records job.
+INVALID_FETCH_RECORDS_SQL = _with(RECORDS, "SELECT imdb_id, fetched_at, raw FROM recs WHERE NOT is_object")
+
+# Reference SQL of the latest_fetch_records job.
+LATEST_FETCH_RECORDS_SQL = _with(RECORDS, "SELECT imdb_id, fetched_at, raw, is_error FROM latest")
+
+# Reference SQL of the extract_metadata job.
+EXTRACT_METADATA_SQL = _with(RECORDS, """SELECT imdb_id,
   json_extract_string(raw, '$.Runtime') AS Runtime, json_extract_string(raw, '$.Director') AS Director,
   json_extract_string(raw, '$.Actors') AS Actors, json_extract_string(raw, '$.Plot') AS Plot,
   json_extract_string(raw, '$.Country') AS Country, json_extract_string(raw, '$.Language') AS Language
-FROM recs WHERE is_object"""),
-    "enrich_catalog": _with(ENRICHED, "SELECT * FROM enriched"),
-    "metadata_completeness": _with(ENRICHED, "\nUNION ALL\n".join(f"""SELECT '{f}' AS field, count(*) AS n_movies,
+FROM recs WHERE is_object""")
+
+# Reference SQL of the enrich_catalog job.
+ENRICH_CATALOG_SQL = _with(ENRICHED, "SELECT * FROM enriched")
+
+# Reference SQL of the metadata_completeness job.
+METADATA_COMPLETENESS_SQL = _with(ENRICHED, "\nUNION ALL\n".join(f"""SELECT '{f}' AS field, count(*) AS n_movies,
   count(*) FILTER (WHERE {f} IS NULL) AS n_null,
   count(*) FILTER (WHERE trim({f}, {_WS} || chr(12) || chr(11)) = 'N/A') AS n_na,
   count(*) - count(*) FILTER (WHERE {f} IS NULL) - count(*) FILTER (WHERE trim({f}, {_WS} || chr(12) || chr(11)) = 'N/A') AS n_value
-FROM enriched""" for f in ["Runtime", "Director", "Actors", "Plot", "Country", "Language"])),
-    "fetch_error_report": _with(RECORDS, """SELECT CASE WHEN json_type(r.raw, '$.Error') = 'VARCHAR'
+FROM enriched""" for f in ["Runtime", "Director", "Actors", "Plot", "Country", "Language"]))
+
+# Reference SQL of the fetch_error_report job.
+FETCH_ERROR_REPORT_SQL = _with(RECORDS, """SELECT CASE WHEN json_type(r.raw, '$.Error') = 'VARCHAR'
               THEN json_extract_string(r.raw, '$.Error') END AS error,
   count(*) AS n_records, count(DISTINCT r.imdb_id) AS n_ids,
   count(DISTINCT CASE WHEN l.is_error THEN r.imdb_id END) AS n_unresolved
 FROM recs r LEFT JOIN latest l ON r.imdb_id = l.imdb_id
-WHERE r.is_error GROUP BY 1"""),
-    "fetch_activity_daily": _with(RECORDS + """,
+WHERE r.is_error GROUP BY 1""")
+
+# Reference SQL of the fetch_activity_daily job.
+FETCH_ACTIVITY_DAILY_SQL = _with(RECORDS + """,
 firsts AS (SELECT imdb_id, min(fetched_at) AS f FROM fetch_records GROUP BY imdb_id)""", """SELECT
   CAST(timezone('UTC', r.fetched_at) AS DATE) AS day, count(*) AS n_rows,
   count(*) FILTER (WHERE is_object AND NOT is_error) AS n_success,
   count(*) FILTER (WHERE is_error) AS n_error, count(*) FILTER (WHERE NOT is_object) AS n_invalid,
   count(*) FILTER (WHERE r.fetched_at > f.f) AS n_refetch
-FROM recs r JOIN firsts f ON r.imdb_id = f.imdb_id GROUP BY 1"""),
-    "catalog_by_decade": _with(CATALOG, """SELECT CAST(floor(year / 10) * 10 AS INTEGER) AS decade,
+FROM recs r JOIN firsts f ON r.imdb_id = f.imdb_id GROUP BY 1""")
+
+# Reference SQL of the catalog_by_decade job.
+CATALOG_BY_DECADE_SQL = _with(CATALOG, """SELECT CAST(floor(year / 10) * 10 AS INTEGER) AS decade,
   count(*) AS n_movies, avg(imdb_rating) AS avg_rating, CAST(sum(imdb_votes) AS BIGINT) AS total_votes,
   max(imdb_votes) AS max_votes
-FROM catalog GROUP BY 1"""),
-    "genre_decade_counts": _with(CATALOG + f""",
+FROM catalog GROUP BY 1""")
+
+# Reference SQL of the genre_decade_counts job.
+GENRE_DECADE_COUNTS_SQL = _with(CATALOG + f""",
 gr AS (SELECT imdb_id, year, trim(unnest(string_split(genres, ',')), {_WS}) AS genre
        FROM catalog WHERE genres IS NOT NULL)""", """SELECT genre, CAST(floor(year / 10) * 10 AS INTEGER) AS decade,
   count(DISTINCT imdb_id) AS n_movies
-FROM gr WHERE genre <> '' GROUP BY 1, 2"""),
-    "movie_features": _with(ENRICHED + """,
+FROM gr WHERE genre <> '' GROUP BY 1, 2""")
+
+# Reference SQL of the movie_features job.
+MOVIE_FEATURES_SQL = _with(ENRICHED + """,
 stats AS (SELECT avg(year) AS m, stddev_samp(year) AS s FROM enriched)""", """SELECT imdb_id,
   title || '. ' || Plot AS full_sentence, ln(1 + imdb_votes) AS imdb_votes_log,
   CASE WHEN s > 0 THEN (year - m) / s END AS year_norm,
   CAST(2025 - year AS INTEGER) AS movie_age, CAST(length(Plot) AS INTEGER) AS plot_length,
   CAST(CASE WHEN genres IS NULL THEN NULL WHEN contains(genres, 'Action') THEN 1 ELSE 0 END AS TINYINT) AS genre_action
-FROM enriched, stats"""),
-    "explode_genres": _with(GENRES, "SELECT imdb_id, genre FROM genre_rows"),
-    "genre_counts": _with(GENRES, "SELECT * FROM genre_counts"),
-    "top_genres": _with(GENRES, "SELECT * FROM top_genres"),
-    "year_range": _with(ENRICHED, "SELECT min(year) AS min_year, max(year) AS max_year FROM enriched"),
-    "distinct_decades": _with(GENRES, "SELECT decade FROM decades"),
-    "genre_slots": _with(ENRICHED, "SELECT imdb_id, " + ", ".join(
-        f"string_split(genres, ',')[{i + 1}] AS genre_{i}" for i in range(11)) + " FROM enriched"),
-    "synthetic_queries": _with(QUERIES, "SELECT * FROM queries"),
-    "build_vector_table": _with(VECTORS, "SELECT imdb_id, title, embedding FROM vt"),
-    "normalize_vectors": _with(VECTORS, """SELECT imdb_id,
+FROM enriched, stats""")
+
+# Reference SQL of the explode_genres job.
+EXPLODE_GENRES_SQL = _with(GENRES, "SELECT imdb_id, genre FROM genre_rows")
+
+# Reference SQL of the genre_counts job.
+GENRE_COUNTS_SQL = _with(GENRES, "SELECT * FROM genre_counts")
+
+# Reference SQL of the top_genres job.
+TOP_GENRES_SQL = _with(GENRES, "SELECT * FROM top_genres")
+
+# Reference SQL of the year_range job.
+YEAR_RANGE_SQL = _with(ENRICHED, "SELECT min(year) AS min_year, max(year) AS max_year FROM enriched")
+
+# Reference SQL of the distinct_decades job.
+DISTINCT_DECADES_SQL = _with(GENRES, "SELECT decade FROM decades")
+
+# Reference SQL of the genre_slots job.
+GENRE_SLOTS_SQL = _with(ENRICHED, "SELECT imdb_id, " + ", ".join(
+        f"string_split(genres, ',')[{i + 1}] AS genre_{i}" for i in range(11)) + " FROM enriched")
+
+# Reference SQL of the synthetic_queries job.
+SYNTHETIC_QUERIES_SQL = _with(QUERIES, "SELECT * FROM queries")
+
+# Reference SQL of the build_vector_table job.
+BUILD_VECTOR_TABLE_SQL = _with(VECTORS, "SELECT imdb_id, title, embedding FROM vt")
+
+# Reference SQL of the normalize_vectors job.
+NORMALIZE_VECTORS_SQL = _with(VECTORS, """SELECT imdb_id,
   list_transform(e, lambda x: x / (sqrt(list_sum(list_transform(e, lambda y: y * y))) + 1e-9)) AS unit,
   sqrt(list_sum(list_transform(e, lambda y: y * y))) AS norm
-FROM (SELECT imdb_id, CAST(embedding AS DOUBLE[]) AS e FROM vt)"""),
-    "check_embeddings": _with(ENRICHED + "," + VECTORS, """SELECT
+FROM (SELECT imdb_id, CAST(embedding AS DOUBLE[]) AS e FROM vt)""")
+
+# Reference SQL of the check_embeddings job.
+CHECK_EMBEDDINGS_SQL = _with(ENRICHED + "," + VECTORS, """SELECT
   (SELECT count(*) FROM enriched) AS n_movies,
   (SELECT count(DISTINCT imdb_id) FROM movie_vectors) AS n_vector_ids,
   (SELECT count(*) FROM enriched WHERE imdb_id IN (SELECT imdb_id FROM vt)) AS n_usable,
@@ -278,24 +324,46 @@ FROM (SELECT imdb_id, CAST(embedding AS DOUBLE[]) AS e FROM vt)"""),
   (SELECT count(DISTINCT imdb_id) FROM movie_vectors WHERE imdb_id NOT IN (SELECT imdb_id FROM enriched)) AS n_orphan,
   (SELECT count(*) FROM movie_vectors WHERE embedding IS NOT NULL AND len(embedding) <> 384) AS n_bad_size,
   (SELECT count(*) FROM movie_vectors WHERE embedding IS NULL) AS n_null,
-  (SELECT count(*) FROM vt_status WHERE status = 'conflict') AS n_conflict"""),
-    "cosine_scores": _with(SCORES, "SELECT query_id, imdb_id, sim FROM scores"),
-    "retrieve_candidates": _with(CANDIDATES, """SELECT query_id, query_text, imdb_id, title, sim_embedding,
-  imdb_rating, imdb_votes_log, year, genres FROM cands"""),
-    "relevance_labels": _with(LTR, "SELECT query_id, imdb_id, rel_score, label FROM ltr"),
-    "build_ltr_dataset": _with(LTR, "SELECT * FROM ltr"),
-    "candidate_coverage": _with(LTR, """SELECT v.imdb_id, count(l.imdb_id) AS n_queries,
+  (SELECT count(*) FROM vt_status WHERE status = 'conflict') AS n_conflict""")
+
+# Reference SQL of the cosine_scores job.
+COSINE_SCORES_SQL = _with(SCORES, "SELECT query_id, imdb_id, sim FROM scores")
+
+# Reference SQL of the retrieve_candidates job.
+RETRIEVE_CANDIDATES_SQL = _with(CANDIDATES, """SELECT query_id, query_text, imdb_id, title, sim_embedding,
+  imdb_rating, imdb_votes_log, year, genres FROM cands""")
+
+# Reference SQL of the relevance_labels job.
+RELEVANCE_LABELS_SQL = _with(LTR, "SELECT query_id, imdb_id, rel_score, label FROM ltr")
+
+# Reference SQL of the build_ltr_dataset job.
+BUILD_LTR_DATASET_SQL = _with(LTR, "SELECT * FROM ltr")
+
+# Reference SQL of the candidate_coverage job.
+CANDIDATE_COVERAGE_SQL = _with(LTR, """SELECT v.imdb_id, count(l.imdb_id) AS n_queries,
   avg(l.label) AS avg_label, max(l.sim_embedding) AS max_sim
 FROM vt v JOIN enriched e ON v.imdb_id = e.imdb_id LEFT JOIN ltr l ON l.imdb_id = v.imdb_id
-GROUP BY v.imdb_id"""),
-    "ranker_feature_table": _with(LTR, """SELECT query_id, imdb_id, label, sim_embedding, imdb_rating,
-  imdb_votes_log FROM ltr"""),
-    "group_sizes": _with(LTR, "SELECT query_id, count(*) AS n_rows FROM ltr GROUP BY query_id"),
-    "split_by_query": _with(SPLIT, "SELECT * FROM split"),
-    "ndcg_at_k": _with(LTR + "," + _ndcg("ltr", 10, "nd"), """SELECT query_id, dcg, ideal_dcg,
-  CASE WHEN ideal_dcg > 0 THEN dcg / ideal_dcg ELSE 0 END AS ndcg FROM nd"""),
-    "ranking_report": _with(_REPORT, _REPORT_SELECT),
-    "promote_champion": """WITH
+GROUP BY v.imdb_id""")
+
+# Reference SQL of the ranker_feature_table job.
+RANKER_FEATURE_TABLE_SQL = _with(LTR, """SELECT query_id, imdb_id, label, sim_embedding, imdb_rating,
+  imdb_votes_log FROM ltr""")
+
+# Reference SQL of the group_sizes job.
+GROUP_SIZES_SQL = _with(LTR, "SELECT query_id, count(*) AS n_rows FROM ltr GROUP BY query_id")
+
+# Reference SQL of the split_by_query job.
+SPLIT_BY_QUERY_SQL = _with(SPLIT, "SELECT * FROM split")
+
+# Reference SQL of the ndcg_at_k job.
+NDCG_AT_K_SQL = _with(LTR + "," + _ndcg("ltr", 10, "nd"), """SELECT query_id, dcg, ideal_dcg,
+  CASE WHEN ideal_dcg > 0 THEN dcg / ideal_dcg ELSE 0 END AS ndcg FROM nd""")
+
+# Reference SQL of the ranking_report job.
+RANKING_REPORT_SQL = _with(_REPORT, _REPORT_SELECT)
+
+# Reference SQL of the promote_champion job.
+PROMOTE_CHAMPION_SQL = """WITH
 latest AS (SELECT model_name, arg_max(version, version) AS latest_version, arg_max(nDCG5, version) AS latest_metric
            FROM model_versions GROUP BY model_name),
 champ AS (SELECT model_name, max(version) AS champion_version FROM model_aliases
@@ -308,22 +376,79 @@ SELECT model_name, latest_version, latest_metric, champion_version, champion_met
        coalesce(champion_version IS NULL OR latest_metric >= champion_metric, false) AS promoted,
        CASE WHEN coalesce(champion_version IS NULL OR latest_metric >= champion_metric, false)
             THEN latest_version ELSE champion_version END AS new_champion
-FROM j""",
-    "search_query_volume": """WITH
+FROM j"""
+
+# Reference SQL of the search_query_volume job.
+SEARCH_QUERY_VOLUME_SQL = """WITH
 req AS (SELECT request_id, min(received_at) AS first_at, arg_min(query_text, attempt) AS qt
         FROM search_responses GROUP BY request_id),
 norm AS (SELECT request_id, CAST(timezone('UTC', first_at) AS DATE) AS day,
                 lower(trim(regexp_replace(qt, '\\s+', ' ', 'g'))) AS text FROM req)
-SELECT day, text, count(*) AS n_requests FROM norm WHERE text <> '' GROUP BY day, text""",
-    "top_search_texts": """WITH
+SELECT day, text, count(*) AS n_requests FROM norm WHERE text <> '' GROUP BY day, text"""
+
+# Reference SQL of the top_search_texts job.
+TOP_SEARCH_TEXTS_SQL = """WITH
 req AS (SELECT request_id, arg_min(query_text, attempt) AS qt FROM search_responses GROUP BY request_id),
 norm AS (SELECT lower(trim(regexp_replace(qt, '\\s+', ' ', 'g'))) AS text FROM req),
 counts AS (SELECT text, count(*) AS n_requests FROM norm WHERE text <> '' GROUP BY text)
 SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, text) AS INTEGER) AS text_rank, text, n_requests,
        n_requests / (SELECT sum(n_requests) FROM counts) AS share
-FROM counts ORDER BY n_requests DESC, text LIMIT 20""",
-    "stream_enrich_catalog": _with(ENRICHED, "SELECT * FROM enriched"),
-    "upsert_vectors": _with(VECTORS + "," + UPSERTED, "SELECT imdb_id, title, embedding FROM upserted"),
-    "stream_vector_upserts": _with(VECTORS + "," + UPSERTED, "SELECT imdb_id, title, embedding FROM upserted"),
-    "stream_search_volume_hourly": HOURLY_VOLUME,
+FROM counts ORDER BY n_requests DESC, text LIMIT 20"""
+
+# Reference SQL of the stream_enrich_catalog job.
+STREAM_ENRICH_CATALOG_SQL = _with(ENRICHED, "SELECT * FROM enriched")
+
+# Reference SQL of the upsert_vectors job.
+UPSERT_VECTORS_SQL = _with(VECTORS + "," + UPSERTED, "SELECT imdb_id, title, embedding FROM upserted")
+
+# Reference SQL of the stream_vector_upserts job.
+STREAM_VECTOR_UPSERTS_SQL = _with(VECTORS + "," + UPSERTED, "SELECT imdb_id, title, embedding FROM upserted")
+
+# Reference SQL of the stream_search_volume_hourly job.
+STREAM_SEARCH_VOLUME_HOURLY_SQL = HOURLY_VOLUME
+
+
+# Each job's reference SQL, by job name.
+ORACLE_SQL: dict[str, str] = {
+    "build_catalog": BUILD_CATALOG_SQL,
+    "pending_fetch_ids": PENDING_FETCH_IDS_SQL,
+    "fetch_progress": FETCH_PROGRESS_SQL,
+    "reconcile_checkpoint": RECONCILE_CHECKPOINT_SQL,
+    "invalid_fetch_records": INVALID_FETCH_RECORDS_SQL,
+    "latest_fetch_records": LATEST_FETCH_RECORDS_SQL,
+    "extract_metadata": EXTRACT_METADATA_SQL,
+    "enrich_catalog": ENRICH_CATALOG_SQL,
+    "metadata_completeness": METADATA_COMPLETENESS_SQL,
+    "fetch_error_report": FETCH_ERROR_REPORT_SQL,
+    "fetch_activity_daily": FETCH_ACTIVITY_DAILY_SQL,
+    "catalog_by_decade": CATALOG_BY_DECADE_SQL,
+    "genre_decade_counts": GENRE_DECADE_COUNTS_SQL,
+    "movie_features": MOVIE_FEATURES_SQL,
+    "explode_genres": EXPLODE_GENRES_SQL,
+    "genre_counts": GENRE_COUNTS_SQL,
+    "top_genres": TOP_GENRES_SQL,
+    "year_range": YEAR_RANGE_SQL,
+    "distinct_decades": DISTINCT_DECADES_SQL,
+    "genre_slots": GENRE_SLOTS_SQL,
+    "synthetic_queries": SYNTHETIC_QUERIES_SQL,
+    "build_vector_table": BUILD_VECTOR_TABLE_SQL,
+    "normalize_vectors": NORMALIZE_VECTORS_SQL,
+    "check_embeddings": CHECK_EMBEDDINGS_SQL,
+    "cosine_scores": COSINE_SCORES_SQL,
+    "retrieve_candidates": RETRIEVE_CANDIDATES_SQL,
+    "relevance_labels": RELEVANCE_LABELS_SQL,
+    "build_ltr_dataset": BUILD_LTR_DATASET_SQL,
+    "candidate_coverage": CANDIDATE_COVERAGE_SQL,
+    "ranker_feature_table": RANKER_FEATURE_TABLE_SQL,
+    "group_sizes": GROUP_SIZES_SQL,
+    "split_by_query": SPLIT_BY_QUERY_SQL,
+    "ndcg_at_k": NDCG_AT_K_SQL,
+    "ranking_report": RANKING_REPORT_SQL,
+    "promote_champion": PROMOTE_CHAMPION_SQL,
+    "search_query_volume": SEARCH_QUERY_VOLUME_SQL,
+    "top_search_texts": TOP_SEARCH_TEXTS_SQL,
+    "stream_enrich_catalog": STREAM_ENRICH_CATALOG_SQL,
+    "upsert_vectors": UPSERT_VECTORS_SQL,
+    "stream_vector_upserts": STREAM_VECTOR_UPSERTS_SQL,
+    "stream_search_volume_hourly": STREAM_SEARCH_VOLUME_HOURLY_SQL,
 }
