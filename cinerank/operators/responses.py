@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.json import (first_array_items, first_array_variants, is_json,
-                                     variant_kind)
+from cinerank.functions.json import (first_array_items, first_array_length, first_array_variants,
+                                     is_json, variant_kind)
 
 RESULT_LIMIT = 20
 # Keys that wrap the title record of an item, tried in this order.
@@ -28,7 +28,7 @@ def is_2xx(status) -> F.Column:
 def with_result_list(responses: DataFrame) -> DataFrame:
     """Add ``parsed`` (body is JSON) and ``n_items`` (first array's length)."""
     parsed = is_json(F.col("body"))
-    n_items = F.when(parsed, F.size(first_array_items(F.col("body"))))
+    n_items = F.when(parsed, first_array_length(F.col("body")))
     return responses.withColumn("parsed", parsed).withColumn(
         "n_items", F.when(n_items >= 0, n_items))
 
@@ -264,6 +264,36 @@ def _conform(c):
                     F.floor(votes).cast("bigint").alias("ratingVotes"), ttype.alias("type"))
 
 
+_RECORDS: dict = {}
+
+
+def _title_record(spark, item_col: str, max_envelopes: int):
+    """The title-record expression of a JSON item column.
+
+    The expression has thousands of nodes, and building it costs one call
+    into the JVM per node, so it is built once per SparkContext and column
+    name and then reused by every query.
+    """
+    key = (spark.sparkContext.applicationId, item_col, max_envelopes)
+    if key not in _RECORDS:
+        item = F.try_parse_json(F.col(item_col))
+        steps = F.sequence(F.lit(1), F.lit(max_envelopes))
+
+        def build(item_v):
+            core = F.aggregate(steps, item_v, lambda acc, _: _unwrap_once(acc))
+
+            def with_core(core_v):
+                roots = {"core": core_v, "item": item_v}
+                cands = F.struct(*[_get(roots[root], "$." + path).alias(_field(group, i))
+                                   for group, paths in _GROUPS.items()
+                                   for i, (root, path) in enumerate(paths)])
+                return _let(cands, _conform)
+            return _let(core, with_core)
+
+        _RECORDS[key] = _let(item, build)
+    return _RECORDS[key]
+
+
 def normalize_titles(items: DataFrame, item_col: str = "item",
                      max_envelopes: int = MAX_ENVELOPES) -> DataFrame:
     """Conform result items of many shapes to one title record.
@@ -273,21 +303,7 @@ def normalize_titles(items: DataFrame, item_col: str = "item",
     ``primaryTitle``.  Each output then takes the first usable candidate
     of its path list (``ID_PATHS`` and so on) from ``core`` and the item.
     """
-    item = F.try_parse_json(F.col(item_col))
-    steps = F.sequence(F.lit(1), F.lit(max_envelopes))
-
-    def build(item_v):
-        core = F.aggregate(steps, item_v, lambda acc, _: _unwrap_once(acc))
-
-        def with_core(core_v):
-            roots = {"core": core_v, "item": item_v}
-            cands = F.struct(*[_get(roots[root], "$." + path).alias(_field(group, i))
-                               for group, paths in _GROUPS.items()
-                               for i, (root, path) in enumerate(paths)])
-            return _let(cands, _conform)
-        return _let(core, with_core)
-
-    record = _let(item, build)
+    record = _title_record(items.sparkSession, item_col, max_envelopes)
     keep = [c for c in items.columns if c != item_col]
     return items.select(*keep, record.alias("_r")).select(*keep, *[F.col(f"_r.{c}") for c in TITLE_COLUMNS])
 

@@ -408,6 +408,15 @@ STREAM_VECTOR_UPSERTS_SQL = _with(VECTORS + "," + UPSERTED, "SELECT imdb_id, tit
 STREAM_SEARCH_VOLUME_HOURLY_SQL = HOURLY_VOLUME
 
 
+# Reference SQL of the search_volume_hourly job.
+SEARCH_VOLUME_HOURLY_SQL = HOURLY_VOLUME
+
+# Reference SQL of the vector_update_rejects job.
+VECTOR_UPDATE_REJECTS_SQL = """SELECT imdb_id, title, updated_at, len(embedding) AS n_values
+FROM vector_updates
+WHERE NOT coalesce(len(embedding) = 384
+                   AND list_bool_and(list_transform(embedding, lambda x: NOT isnan(x) AND NOT isinf(x))), false)"""
+
 # Each job's reference SQL, by job name.
 ORACLE_SQL: dict[str, str] = {
     "build_catalog": BUILD_CATALOG_SQL,
@@ -451,4 +460,6 @@ ORACLE_SQL: dict[str, str] = {
     "upsert_vectors": UPSERT_VECTORS_SQL,
     "stream_vector_upserts": STREAM_VECTOR_UPSERTS_SQL,
     "stream_search_volume_hourly": STREAM_SEARCH_VOLUME_HOURLY_SQL,
+    "search_volume_hourly": SEARCH_VOLUME_HOURLY_SQL,
+    "vector_update_rejects": VECTOR_UPDATE_REJECTS_SQL,
 }

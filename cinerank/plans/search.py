@@ -82,3 +82,9 @@ def approx_distinct_search_texts(spark, root):
 def approx_top_search_texts(spark, root):
     """Heavy-hitter texts with estimated counts."""
     return sl.approx_top_search_texts(_log(spark, root))
+
+
+def search_volume_hourly(spark, root):
+    """Distinct attempts, new requests and failed attempts per UTC hour."""
+    return sl.search_volume_hourly(_log(spark, root)).select(
+        "hour", "n_attempts", "n_requests", "n_errors")
