@@ -89,9 +89,18 @@ def first_array_variants(col: Column) -> Column:
     return F.from_json(first_array_text(col), "array<variant>")
 
 
+def is_variant_object(v: Column) -> Column:
+    """True when a VARIANT value is an object.
+
+    Casting to an empty struct succeeds only for objects and reads none of
+    their fields, so the test costs the same for any object size.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
+
+
 def variant_kind(v: Column) -> Column:
     """JSON type name of a VARIANT value."""
     s = F.schema_of_variant(v)
-    return (F.when(s.startswith("OBJECT"), "object").when(s.startswith("ARRAY"), "array")
+    return (F.when(is_variant_object(v), "object").when(s.startswith("ARRAY"), "array")
             .when(s == "STRING", "string").when(s == "BOOLEAN", "boolean")
             .when(s == "VOID", "null").otherwise("number"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.json import (first_array_items, first_array_length, first_array_variants,
-                                     is_json, variant_kind)
+                                     is_json, is_variant_object, variant_kind)
 
 RESULT_LIMIT = 20
 # Keys that wrap the title record of an item, tried in this order.
@@ -121,12 +121,13 @@ def _get(v, path: str):
     return F.try_variant_get(v, path, "variant")
 
 
-def _type(x):
-    return F.schema_of_variant(x)
+def _is_object(x):
+    return is_variant_object(x)
 
 
-def _is_object(x):
-    return F.coalesce(_type(x).startswith("OBJECT"), F.lit(False))
+def _type(x):
+    """Type name of a JSON value: ``OBJECT``, or its schema for other values."""
+    return F.when(_is_object(x), F.lit("OBJECT")).otherwise(F.schema_of_variant(x))
 
 
 def _present(x):
