@@ -33,17 +33,18 @@ def with_result_list(responses: DataFrame) -> DataFrame:
         "n_items", F.when(n_items >= 0, n_items))
 
 
-def outcome_aggregates(streaming: bool = False) -> list:
+def outcome_aggregates() -> list:
     """Per-request aggregates over rows carrying ``parsed`` and ``n_items``.
 
-    Every aggregate is a minimum or maximum over structs, or a count of
-    distinct attempts, so repeated log rows change nothing and the grouping
-    on ``request_id`` is partially aggregated.  Streaming aggregation has no
-    distinct count, so there the attempts are kept as a set per request
-    (a request has a handful of endpoint attempts).
+    Every aggregate is a minimum or maximum over structs, or the set of
+    attempt numbers, so repeated log rows change nothing, the grouping on
+    ``request_id`` is partially aggregated in one shuffle, and the same
+    aggregates run as streaming state.  A request's attempts are a handful
+    of endpoint numbers, so its set stays small even when one request holds
+    many rows.
     """
     usable = is_2xx(F.col("status")) & F.col("parsed") & (F.coalesce(F.col("n_items"), F.lit(0)) > 0)
-    n_attempts = F.size(F.collect_set("attempt")) if streaming else F.countDistinct("attempt")
+    n_attempts = F.size(F.collect_set("attempt"))
     return [
         F.min(F.struct("attempt", "query_text")).alias("_first"),
         n_attempts.cast("int").alias("n_attempts"),
