@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.json import (first_array_items, first_array_length, first_array_variants,
+from cinerank.functions.json import (first_array_items, first_array_text, first_array_variants,
                                      is_json, is_variant_object, variant_kind)
 
 RESULT_LIMIT = 20
@@ -26,11 +26,19 @@ def is_2xx(status) -> F.Column:
 
 
 def with_result_list(responses: DataFrame) -> DataFrame:
-    """Add ``parsed`` (body is JSON) and ``n_items`` (first array's length)."""
+    """Add ``parsed`` (body is JSON), ``result_text`` (the body from its first
+    array on) and ``n_items`` (that array's length, counted by a streaming
+    scan that builds no values)."""
     parsed = is_json(F.col("body"))
-    n_items = F.when(parsed, first_array_length(F.col("body")))
-    return responses.withColumn("parsed", parsed).withColumn(
-        "n_items", F.when(n_items >= 0, n_items))
+    n_items = F.json_array_length(F.col("result_text"))
+    return (responses.withColumn("parsed", parsed)
+            .withColumn("result_text", F.when(F.col("parsed"), first_array_text(F.col("body"))))
+            .withColumn("n_items", F.when(n_items >= 0, n_items)))
+
+
+def usable_answer() -> F.Column:
+    """A 2xx attempt whose body is JSON with a non-empty first array."""
+    return is_2xx(F.col("status")) & F.col("parsed") & (F.coalesce(F.col("n_items"), F.lit(0)) > 0)
 
 
 def outcome_aggregates() -> list:
@@ -43,7 +51,7 @@ def outcome_aggregates() -> list:
     of endpoint numbers, so its set stays small even when one request holds
     many rows.
     """
-    usable = is_2xx(F.col("status")) & F.col("parsed") & (F.coalesce(F.col("n_items"), F.lit(0)) > 0)
+    usable = usable_answer()
     n_attempts = F.size(F.collect_set("attempt"))
     return [
         F.min(F.struct("attempt", "query_text")).alias("_first"),
@@ -269,16 +277,16 @@ def _conform(c):
 _RECORDS: dict = {}
 
 
-def _title_record(spark, item_col: str, max_envelopes: int):
+def _title_record(spark, item_col: str, max_envelopes: int, parsed: bool = False):
     """The title-record expression of a JSON item column.
 
     The expression has thousands of nodes, and building it costs one call
     into the JVM per node, so it is built once per SparkContext and column
     name and then reused by every query.
     """
-    key = (spark.sparkContext.applicationId, item_col, max_envelopes)
+    key = (spark.sparkContext.applicationId, item_col, max_envelopes, parsed)
     if key not in _RECORDS:
-        item = F.try_parse_json(F.col(item_col))
+        item = F.col(item_col) if parsed else F.try_parse_json(F.col(item_col))
         steps = F.sequence(F.lit(1), F.lit(max_envelopes))
 
         def build(item_v):
@@ -304,8 +312,10 @@ def normalize_titles(items: DataFrame, item_col: str = "item",
     the first object-valued key among ``title``, ``node``, ``entity`` and
     ``primaryTitle``.  Each output then takes the first usable candidate
     of its path list (``ID_PATHS`` and so on) from ``core`` and the item.
+    Items are JSON text or already parsed VARIANT values.
     """
-    record = _title_record(items.sparkSession, item_col, max_envelopes)
+    parsed = dict(items.dtypes)[item_col] == "variant"
+    record = _title_record(items.sparkSession, item_col, max_envelopes, parsed)
     keep = [c for c in items.columns if c != item_col]
     return items.select(*keep, record.alias("_r")).select(*keep, *[F.col(f"_r.{c}") for c in TITLE_COLUMNS])
 
@@ -320,11 +330,22 @@ def rank_results(titles: DataFrame, limit: int = RESULT_LIMIT, by: str = "reques
 
 
 def search_titles(responses: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
-    """Each request's ranked result list from its answering attempt."""
-    chosen = pick_response(responses).filter(F.col("outcome") == "ok").select(
-        "request_id", F.col("chosen_attempt").alias("attempt"))
-    items = explode_results(responses).join(chosen, ["request_id", "attempt"], "left_semi")
-    titles = normalize_titles(items)
+    """Each request's ranked result list from its answering attempt.
+
+    One pass over the log: the per-request aggregation that decides the
+    outcome also carries the answering attempt's result text (the smallest
+    usable attempt), so only that attempt's items are parsed and exploded,
+    and the ranking window reuses the aggregation's partitioning on
+    ``request_id`` instead of shuffling again.
+    """
+    r = with_result_list(responses)
+    won = F.min(F.when(usable_answer(), F.struct("attempt", "result_text"))).alias("_won")
+    agg = r.groupBy("request_id").agg(*outcome_aggregates(), won)
+    answered = agg.filter(F.col("_won").isNotNull())
+    items = answered.select(
+        "request_id", F.col("_won.attempt").cast("int").alias("attempt"),
+        F.posexplode(F.from_json(F.col("_won.result_text"), "array<variant>")).alias("pos", "item"))
+    titles = normalize_titles(items.withColumn("pos", F.col("pos").cast("int")))
     return rank_results(titles, limit).select(
         "request_id", F.col("result_rank").cast("int"), "attempt", "pos", *TITLE_COLUMNS)
 
