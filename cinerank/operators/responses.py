@@ -143,6 +143,21 @@ def _present(x):
     return x.isNotNull() & (_type(x) != "VOID")
 
 
+def _bind(value, fn):
+    """``fn(value)`` with ``value`` evaluated once and passed as a lambda
+    variable, so ``fn`` may use it many times without copying it."""
+    return F.transform(F.array(value), fn)[0]
+
+
+def _typed(x, fn):
+    """``fn(v, t)`` with the value ``v`` and its type name ``t`` bound once."""
+    return _bind(x, lambda v: _bind(_type(v), lambda t: fn(v, t)))
+
+
+def _string_of(v, t):
+    return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def _string(x):
     return F.when(_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
@@ -151,8 +166,7 @@ def _nonempty(s):
     return F.when(s != "", s)
 
 
-def _is_number(x):
-    t = _type(x)
+def _numeric_type(t):
     return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
@@ -161,46 +175,52 @@ _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def _number(x, strip_commas: bool = False):
     """A JSON number, or a string that reads as a finite decimal; '' reads as 0."""
-    s = _string(x)
-    if strip_commas:
-        s = F.regexp_replace(s, ",", "")
-    s = F.trim(s)
-    from_str = F.when(s == "", F.lit(0.0)).when(s.rlike(_DECIMAL), s.try_cast("double"))
-    return F.when(_is_number(x), F.try_variant_get(x, "$", "double")).otherwise(from_str)
+    def of(v, t):
+        s = _string_of(v, t)
+        if strip_commas:
+            s = F.regexp_replace(s, ",", "")
+        from_str = _bind(F.trim(s), lambda s: F.when(s == "", F.lit(0.0)).when(
+            s.rlike(_DECIMAL), s.try_cast("double")))
+        return F.when(_numeric_type(t), F.try_variant_get(v, "$", "double")).otherwise(from_str)
+    return _typed(x, of)
 
 
 def _first_present(v, keys):
     """Value of the first key of an object whose value is not null."""
     cands = []
     for key in keys:
-        x = _get(v, f"$['{key}']")
-        cands.append(F.when(_present(x), x))
+        cands.append(_bind(_get(v, f"$['{key}']"), lambda x: F.when(_present(x), x)))
     return F.coalesce(*cands)
 
 
 def _rating_value(x):
-    inner = F.when(_is_object(x), _first_present(x, ["aggregateRating", "rating", "score", "value"]))
-    return F.when(_is_object(x), _number(inner)).otherwise(_number(x))
+    return _typed(x, lambda v, t: F.when(
+        t == "OBJECT", _number(_first_present(v, ["aggregateRating", "rating", "score", "value"])))
+        .otherwise(_number(v)))
 
 
 def _votes_value(x, objects_only: bool = False):
-    inner = F.when(_is_object(x), _first_present(x, ["voteCount", "votes"]))
-    scalar = F.lit(None).cast("double") if objects_only else _number(x, strip_commas=True)
-    return F.when(_is_object(x), _number(inner, strip_commas=True)).otherwise(scalar)
+    def of(v, t):
+        scalar = F.lit(None).cast("double") if objects_only else _number(v, strip_commas=True)
+        return F.when(t == "OBJECT", _number(_first_present(v, ["voteCount", "votes"]),
+                                             strip_commas=True)).otherwise(scalar)
+    return _typed(x, of)
 
 
 def _year_value(x, depth: int = 2):
-    num = F.when(_is_number(x), F.try_variant_get(x, "$", "double"))
-    digits = _nonempty(F.regexp_extract(F.coalesce(_string(x), F.lit("")), r"([0-9]{4})", 1))
-    out = F.coalesce(num.cast("int"), digits.cast("int"))
-    if depth > 0:
-        out = F.coalesce(out, F.when(_is_object(x), _year_value(_get(x, "$.year"), depth - 1)))
-    return out
+    def of(v, t):
+        num = F.when(_numeric_type(t), F.try_variant_get(v, "$", "double"))
+        digits = _nonempty(F.regexp_extract(F.coalesce(_string_of(v, t), F.lit("")), r"([0-9]{4})", 1))
+        out = F.coalesce(num.cast("int"), digits.cast("int"))
+        if depth > 0:
+            out = F.coalesce(out, F.when(t == "OBJECT", _year_value(_get(v, "$.year"), depth - 1)))
+        return out
+    return _typed(x, of)
 
 
 def _type_value(x):
-    inner = _first_present(x, ["text", "value", "id", "name", "category"])
-    return F.when(_type(x) == "STRING", _string(x)).when(_is_object(x), _string(inner))
+    return _typed(x, lambda v, t: F.when(t == "STRING", _string_of(v, t)).when(
+        t == "OBJECT", _string(_first_present(v, ["text", "value", "id", "name", "category"]))))
 
 
 TITLE_COLUMNS = ["id", "title", "url", "year", "image", "rating", "ratingVotes", "type"]
