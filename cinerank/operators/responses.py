@@ -226,18 +226,9 @@ def _type_value(x):
 TITLE_COLUMNS = ["id", "title", "url", "year", "image", "rating", "ratingVotes", "type"]
 
 
-def _let(value, fn):
-    """Evaluate ``value`` once and pass it to ``fn`` as a lambda variable.
-
-    Binding through a one-element ``transform`` keeps every later reference
-    a cheap field access, however often ``fn`` uses it.
-    """
-    return F.transform(F.array(value), fn)[0]
-
-
 def _unwrap_once(core):
     gets = F.struct(*[_get(core, f"$['{k}']").alias(k) for k in ENVELOPE_KEYS])
-    return _let(gets, lambda g: F.coalesce(*[F.when(_is_object(g[k]), g[k]) for k in ENVELOPE_KEYS],
+    return _bind(gets, lambda g: F.coalesce(*[F.when(_is_object(g[k]), g[k]) for k in ENVELOPE_KEYS],
                                             core))
 
 
@@ -317,10 +308,10 @@ def _title_record(spark, item_col: str, max_envelopes: int, parsed: bool = False
                 cands = F.struct(*[_get(roots[root], "$." + path).alias(_field(group, i))
                                    for group, paths in _GROUPS.items()
                                    for i, (root, path) in enumerate(paths)])
-                return _let(cands, _conform)
-            return _let(core, with_core)
+                return _bind(cands, _conform)
+            return _bind(core, with_core)
 
-        _RECORDS[key] = _let(item, build)
+        _RECORDS[key] = _bind(item, build)
     return _RECORDS[key]
 
 
