@@ -417,6 +417,30 @@ FROM vector_updates
 WHERE NOT coalesce(len(embedding) = 384
                    AND list_bool_and(list_transform(embedding, lambda x: NOT isnan(x) AND NOT isinf(x))), false)"""
 
+# Typed search texts scored against catalog movies with a vector; needs the
+# catalog, vt and the unit-vector CTEs before it.
+SEARCH_RANKED = f"""
+texts AS (
+  SELECT DISTINCT trim(query_text, {_WS} || chr(12) || chr(11)) AS text FROM search_responses
+  WHERE trim(query_text, {_WS} || chr(12) || chr(11)) <> ''),
+sem AS (
+  SELECT t.text, m.imdb_id, list_dot_product(qu.u, m.u) AS sim
+  FROM texts t JOIN qv_unit qu ON t.text = qu.text CROSS JOIN vt_unit m
+  WHERE m.imdb_id IN (SELECT imdb_id FROM catalog)),
+sem_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY text ORDER BY sim DESC, imdb_id) AS rn FROM sem)"""
+
+# Reference SQL of the semantic_search job.
+SEMANTIC_SEARCH_SQL = _with(CATALOG + "," + VECTORS + "," + UNIT + "," + SEARCH_RANKED, """SELECT
+  r.text, CAST(r.rn AS INTEGER) AS result_rank, r.imdb_id, c.title, r.sim AS sim_embedding,
+  c.imdb_rating, c.imdb_votes, c.year
+FROM sem_ranked r JOIN catalog c ON r.imdb_id = c.imdb_id WHERE r.rn <= 10""")
+
+# Reference SQL of the lookup_features job.
+LOOKUP_FEATURES_SQL = _with(LTR + "," + SEARCH_RANKED, """SELECT
+  query_id, imdb_id, sim_embedding, imdb_rating, imdb_votes_log, label
+FROM ltr WHERE imdb_id IN (SELECT imdb_id FROM sem_ranked WHERE rn <= 10)""")
+
 # Each job's reference SQL, by job name.
 ORACLE_SQL: dict[str, str] = {
     "build_catalog": BUILD_CATALOG_SQL,
@@ -462,4 +486,6 @@ ORACLE_SQL: dict[str, str] = {
     "stream_search_volume_hourly": STREAM_SEARCH_VOLUME_HOURLY_SQL,
     "search_volume_hourly": SEARCH_VOLUME_HOURLY_SQL,
     "vector_update_rejects": VECTOR_UPDATE_REJECTS_SQL,
+    "semantic_search": SEMANTIC_SEARCH_SQL,
+    "lookup_features": LOOKUP_FEATURES_SQL,
 }
