@@ -7,9 +7,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on.  Timestamps are read and bucketed in UTC, and
+# Settings the jobs rely on.  Timestamps are read and bucketed in UTC;
 # adaptive execution re-plans joins and coalesces or splits skewed shuffle
-# partitions at run time.
+# partitions at run time; speculation stays off because the fetch job has
+# side effects.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -17,6 +18,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.speculation": "false",
+    # Streaming state (per-key aggregates kept without a watermark) lives in
+    # RocksDB on local disk with changelog checkpoints, not in JVM memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
