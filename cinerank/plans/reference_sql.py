@@ -442,7 +442,7 @@ LOOKUP_FEATURES_SQL = _with(LTR + "," + SEARCH_RANKED, """SELECT
 FROM ltr WHERE imdb_id IN (SELECT imdb_id FROM sem_ranked WHERE rn <= 10)""")
 
 # Each job's reference SQL, by job name.
-ORACLE_SQL: dict[str, str] = {
+JOB_SQL: dict[str, str] = {
     "build_catalog": BUILD_CATALOG_SQL,
     "pending_fetch_ids": PENDING_FETCH_IDS_SQL,
     "fetch_progress": FETCH_PROGRESS_SQL,
