@@ -87,20 +87,22 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers.
+    """Make this package importable by the Python workers of a local session.
 
     Jobs that run Python on executors (Arrow batches, grouped pandas
-    functions) pickle references to functions of this package.  The
-    package is zipped once per SparkContext and added with ``addPyFile``,
-    which Spark distributes to every executor, including ones that join
-    later.
+    functions) pickle references to functions of this package.  A local
+    session's workers may not share the caller's import path, so the
+    package is zipped once per SparkContext and added with ``addPyFile``.
+    On a cluster the package is deployed like any PySpark dependency
+    (``spark-submit --py-files cinerank.zip`` or installed on the
+    executors), and nothing is written to the driver machine here.
     """
     import os
     import zipfile
 
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not _is_local(spark):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="cinerank-pkg-")
