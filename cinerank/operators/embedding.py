@@ -16,12 +16,14 @@ sentence encoder where meaning matters.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -64,8 +66,13 @@ _LOADED: dict = {}
 
 
 def _encoder_of(factory) -> object:
-    """The factory's encoder, built once per Python worker process."""
-    key = id(factory)
+    """The factory's encoder, built once per Python worker process.
+
+    Every task unpickles its own copy of the factory, so the cache is keyed
+    by the factory's pickled form; a reused worker then finds the encoder
+    it built for an earlier task instead of loading the model again.
+    """
+    key = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
     if key not in _LOADED:
         _LOADED[key] = factory()
     return _LOADED[key]
