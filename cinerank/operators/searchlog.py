@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.dates import utc_date
+from cinerank.functions.dates import utc_date, utc_hour
 from cinerank.functions.text import normalize_search_text
 from cinerank.operators.responses import request_outcomes
 from cinerank.session import ship_package
@@ -73,7 +73,7 @@ def hourly_volume_aggregates() -> list:
 
 def received_hour(col: str = "received_at") -> F.Column:
     """The UTC hour an attempt was received in."""
-    return F.date_trunc("hour", F.col(col)).alias("hour")
+    return utc_hour(F.col(col)).alias("hour")
 
 
 def search_volume_hourly(responses: DataFrame) -> DataFrame:

@@ -60,3 +60,17 @@ def test_upserts_are_idempotent_and_compose_in_time_order(spark, small_dir):
     newer = updates.filter(F.col("updated_at") >= F.lit(cut))
     assert not older.isEmpty() and not newer.isEmpty()
     assert rows_of(vec.upsert_vectors(vec.upsert_vectors(base, older), newer).collect()) == want
+
+
+def test_time_buckets_ignore_the_session_time_zone(spark, small_dir):
+    from cinerank.operators import searchlog as sl
+
+    log = Tables(spark, small_dir).search_responses
+    want_hours = rows_of(sl.search_volume_hourly(log).collect())
+    want_days = rows_of(sl.search_query_volume(log).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert rows_of(sl.search_volume_hourly(log).collect()) == want_hours
+        assert rows_of(sl.search_query_volume(log).collect()) == want_days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
