@@ -78,12 +78,6 @@ def first_array_items(col: Column) -> Column:
     return F.from_json(first_array_text(col), "array<string>")
 
 
-def first_array_length(col: Column) -> Column:
-    """Number of elements of the first array, counted by a streaming JSON
-    scan that builds no values; null when the document holds no array."""
-    return F.json_array_length(first_array_text(col))
-
-
 def first_array_variants(col: Column) -> Column:
     """Elements of the first array as ARRAY<VARIANT> (for their types)."""
     return F.from_json(first_array_text(col), "array<variant>")
