@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import html, licenses, packing
+from cinerank.llm import fingerprints, html, licenses, packing
 from cinerank.sources.tables import table_path
 
 
@@ -33,3 +33,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of ``documents`` placed in training sequences."""
     return packing.pack_documents(_table(spark, folder, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document of ``documents`` and of an edited copy."""
+    return fingerprints.fingerprint_edits(_table(spark, folder, "documents"))

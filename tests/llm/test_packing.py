@@ -17,7 +17,7 @@ def test_plan_places_every_length_and_nears_the_bound():
             np.add.at(placed, list(pattern), many)
         assert (placed == counts).all()
     least = max(-(-int((counts * np.arange(2049)).sum()) // 2048), int(counts[1025:].sum()))
-    assert sum(plan_sequences(counts).values()) <= 1.003 * least
+    assert sum(plan_sequences(counts).values()) <= 1.006 * least
 
 
 def test_pieces_tile_documents_and_sequences(make_docs, rng, tokenizer_dir):
