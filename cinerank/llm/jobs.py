@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import fingerprints, html, licenses, packing
+from cinerank.llm import fingerprints, html, licenses, packing, quality
 from cinerank.sources.tables import table_path
 
 
@@ -38,3 +38,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document of ``documents`` and of an edited copy."""
     return fingerprints.fingerprint_edits(_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document of ``documents`` and whether it is kept."""
+    scored = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "lang", "perplexity", "threshold", "keep")
