@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import fingerprints, html, licenses, packing, quality
+from cinerank.llm import fingerprints, html, jaccard, licenses, packing, quality
 from cinerank.sources.tables import table_path
 
 
@@ -44,3 +44,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document of ``documents`` and whether it is kept."""
     scored = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scored.select("doc_id", "lang", "perplexity", "threshold", "keep")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of the documents of ``documents``."""
+    return jaccard.near_duplicate_groups(_table(spark, folder, "documents"))
