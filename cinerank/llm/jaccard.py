@@ -25,7 +25,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.arrays import LOWER_ASCII, RollingHash, find_words, mix, row_ranges, text_slices
@@ -44,6 +44,12 @@ MAX_SUBSETS = 100
 # Any order gives the same links, this one keeps common n-grams out of the lists.
 MAX_FREQUENT = 500_000
 
+# Marks the larger set of a pair in an index entry, above the bits of a node.
+SECOND = 1 << 62
+
+# Binary logarithm of the 64-bit words in the bitmap of wanted nodes (16 MB).
+BITMAP_WORDS = 21
+
 
 def least_common(a: int, b: int) -> int:
     """N-grams that sets of sizes ``a`` and ``b`` must share to be linked."""
@@ -75,8 +81,8 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _node(shingles: np.ndarray) -> int:
-    """Key of a set: equal sets have equal keys."""
-    return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
+    """Key of a set, 62 bits: equal sets have equal keys."""
+    return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0]) >> 2
 
 
 def _describe(docs: DataFrame) -> DataFrame:
@@ -101,68 +107,78 @@ def _describe(docs: DataFrame) -> DataFrame:
 
 
 def _index(docs: DataFrame, keys: np.ndarray, seen: np.ndarray) -> DataFrame:
-    """Index entries of every document: shingle or subset key, node, size, and for subsets the least size."""
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((keys, seen))
+    """Index entries of every document: the key of an n-gram or subset, and the member.
+
+    A member is a node, with ``SECOND`` added where the set is the larger one
+    of the pairs that a subset stands for.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((keys, seen))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts = shared.value
         for batch in batches:
-            key, node, size, subset = [], [], [], []
-            done = set()
+            key, member, done = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], set()
             for shingles in shingle_sets(batch.column("text")):
                 n = len(shingles)
-                if not n or (me := _node(shingles)) in done:
+                if not n or (node := _node(shingles)) in done:
                     continue
-                done.add(me)
-                entries = []
+                done.add(node)
                 if n <= SMALL:
-                    for other in _partners(n):
-                        if other > SMALL:
-                            continue
-                        for part in combinations(shingles.tolist(), least_common(n, other)):
-                            entries.append((hash_subset(part, n, other), min(n, other)))
+                    entries = [(hash_subset(part, n, other), node + SECOND * (other < n))
+                               for other in _partners(n) if other <= SMALL
+                               for part in combinations(shingles.tolist(), least_common(n, other))]
                     key.append(np.array([k for k, _ in entries], dtype=np.int64))
-                    subset.append(np.array([s for _, s in entries], dtype=np.int32))
+                    member.append(np.array([m for _, m in entries], dtype=np.int64))
                 if _partners(n)[-1] > SMALL:
                     order = shingles
                     if len(frequent):
                         at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
                         order = shingles[np.argsort(np.where(frequent[at] == shingles, counts[at], 0), kind="stable")]
                     rare = order[:n - -(-PERCENT * n // 100) + 1]
-                    key.append(rare.view(np.int64))
-                    subset.append(np.zeros(len(rare), dtype=np.int32))
-                    entries += [None] * len(rare)
-                node.append(np.full(len(entries), me))
-                size.append(np.full(len(entries), n, dtype=np.int32))
-            if key:
-                yield pa.RecordBatch.from_pydict({
-                    "key": pa.array(np.concatenate(key)), "node": pa.array(np.concatenate(node)),
-                    "size": pa.array(np.concatenate(size)), "subset": pa.array(np.concatenate(subset))})
+                    key.append((rare | np.uint64(1)).view(np.int64))
+                    member.append(np.full(len(rare), node))
+            yield pa.RecordBatch.from_pydict({"key": pa.array(np.concatenate(key)),
+                                              "member": pa.array(np.concatenate(member))})
 
-    return docs.select("text").mapInArrow(index, "key long, node long, size int, subset int")
+    return docs.select("text").mapInArrow(index, "key long, member long")
 
 
 def hash_subset(part: tuple[int, ...], size: int, other: int) -> int:
-    """Key of a subset for pairs of sets of two sizes, in any order."""
+    """Key (even) of a subset for pairs of sets of two sizes, in any order."""
     sizes = (min(size, other) << 8) + max(size, other)
     values = np.array([sizes, *part], dtype=np.uint64)
-    return int(RollingHash(values).of(np.array([0]), np.array([len(values)])).view(np.int64)[0])
+    return int(RollingHash(values).of(np.array([0]), np.array([len(values)])).view(np.int64)[0]) & -2
 
 
 def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """N-gram sets of the documents with an id and node in ``wanted``: node, shingles."""
+    """N-gram sets of (at least) the nodes in ``wanted``: node, shingles.
+
+    The wanted nodes are marked in a bitmap of fixed size that goes to the
+    documents, so texts stay where they are.  Nodes that share a bit with a
+    wanted one come along and are harmless.
+    """
+    bit = F.expr(f"shiftleft(1L, cast(shiftright(node, {BITMAP_WORDS}) & 63 as int))")
+    marks = (wanted.select(F.col("node").bitwiseAND((1 << BITMAP_WORDS) - 1).alias("word"), bit.alias("bit"))
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bitmap = np.zeros(1 << BITMAP_WORDS, dtype=np.int64)
+    bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
         for batch in batches:
-            sets = list(shingle_sets(batch.column("text")))
-            ends = np.cumsum([0] + [len(s) for s in sets], dtype=np.int32)
-            values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+            found = {}
+            for shingles in shingle_sets(batch.column("text")):
+                node = _node(shingles) if len(shingles) else None
+                if node is not None and bits[node & ((1 << BITMAP_WORDS) - 1)] >> (node >> BITMAP_WORDS & 63) & 1:
+                    found[node] = shingles
+            ends = np.cumsum([0] + [len(s) for s in found.values()], dtype=np.int32)
+            values = np.concatenate([*found.values(), np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_pydict({
-                "node": pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+                "node": pa.array(list(found), pa.int64()),
                 "shingles": pa.ListArray.from_arrays(pa.array(ends), pa.array(values))})
 
-    found = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    return found.mapInArrow(read, "node long, shingles array<long>").dropDuplicates(["node"])
+    return docs.select("text").mapInArrow(read, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -199,20 +215,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     order = np.argsort(keys)
 
     entries = _index(docs, keys[order], frequent["seen"].to_numpy()[order])
-    lists = (entries.groupBy("key", "subset").agg(F.min(F.struct("size", "node")).alias("first"),
-                                                  F.max("node").alias("last"), F.min("node").alias("pivot"))
-             .filter("last != pivot"))
-    listed = entries.join(lists, ["key", "subset"]).select(
-        "key", "subset", "node", "size", "pivot", "first").distinct().checkpoint()
-
-    # Small sets that meet in a subset are linked if one of them has the lesser size.
-    certain = (listed.filter("subset > 0 and first.size = subset and node != first.node")
-               .select(*_pairs("node", "first.node")).distinct())
-
-    large = listed.filter("subset = 0").select("key", "node", "size", "pivot")
-    wanted = (members.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-              .join(large.select("node").distinct(), "node", "left_semi"))
-    sets = _sets(docs, wanted).checkpoint()
+    one_list = Window.partitionBy("key")
+    listed = (entries.withColumns({"pivot": F.min("member").over(one_list), "last": F.max("member").over(one_list)})
+              .filter("pivot != last").select("key", "member", "pivot").distinct().checkpoint())
+
+    # Small sets that meet in a subset are linked if one of them is the smaller set of its pairs.
+    node = F.col("member").bitwiseAND(SECOND - 1)
+    certain = (listed.filter((F.col("key") % 2 == 0) & (F.col("pivot") < SECOND))
+               .select(node.alias("node"), "pivot").filter("node != pivot")
+               .select(*_pairs("node", "pivot")).distinct())
+
+    sizes = members.select("node", "size").distinct()
+    large = (listed.filter(F.col("key") % 2 != 0).select("key", F.col("member").alias("node"), "pivot")
+             .join(sizes, "node"))
+    sets = _sets(docs, large.select("node")).checkpoint()
     tried = large.filter("node != pivot").select(*_pairs("node", "pivot")).distinct()
     links = certain.unionByName(_linked(tried, sets)).checkpoint()
     groups = connected_components(links)
