@@ -9,6 +9,7 @@ every worker and every run computes the same ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -77,8 +78,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, count: int) -> np.ndarray:
-    """1, base, base**2, ... modulo 2**64."""
-    out = np.full(max(count, 1), np.uint64(base), dtype=np.uint64)
+    """1, base, base**2, ... modulo 2**64: at least ``count`` of them."""
+    return _powers(base, SLICE_BYTES + 2) if count <= SLICE_BYTES + 2 else _powers.__wrapped__(base, count)
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int, count: int) -> np.ndarray:
+    out = np.full(count, np.uint64(base), dtype=np.uint64)
     out[0] = 1
     return np.cumprod(out)
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import fingerprints, html, jaccard, licenses, packing, quality
+from cinerank.llm import fingerprints, html, jaccard, licenses, packing, quality, suffixes
 from cinerank.sources.tables import table_path
 
 
@@ -49,3 +49,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents of ``documents``."""
     return jaccard.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document of ``documents`` without repeated byte strings."""
+    return suffixes.remove_repeated_strings(_table(spark, folder, "documents")).drop("kept")
