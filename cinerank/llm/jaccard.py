@@ -225,9 +225,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .select(node.alias("node"), "pivot").filter("node != pivot")
                .select(*_pairs("node", "pivot")).distinct())
 
+    # A member whose neighbours by size are too far in size has no partner in the list.
     sizes = members.select("node", "size").distinct()
-    large = (listed.filter(F.col("key") % 2 != 0).select("key", F.col("member").alias("node"), "pivot")
-             .join(sizes, "node"))
+    by_size = one_list.orderBy("size", "node")
+    near = lambda other: F.coalesce(
+        100 * F.least("size", other) >= PERCENT * F.greatest("size", other), F.lit(False))
+    large = (listed.filter(F.col("key") % 2 != 0).select("key", F.col("member").alias("node")).join(sizes, "node")
+             .withColumns({"smaller": F.lag("size").over(by_size), "larger": F.lead("size").over(by_size)})
+             .filter(near("smaller") | near("larger"))
+             .withColumn("pivot", F.min("node").over(one_list)).select("key", "node", "size", "pivot").checkpoint())
     sets = _sets(docs, large.select("node")).checkpoint()
     tried = large.filter("node != pivot").select(*_pairs("node", "pivot")).distinct()
     links = certain.unionByName(_linked(tried, sets)).checkpoint()
