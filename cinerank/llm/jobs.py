@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.llm import fingerprints, html, jaccard, licenses, packing, quality, suffixes
+from cinerank.llm import fingerprints, html, jaccard, licenses, packing, phrases, quality, suffixes
 from cinerank.sources.tables import table_path
 
 
@@ -54,3 +54,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document of ``documents`` without repeated byte strings."""
     return suffixes.remove_repeated_strings(_table(spark, folder, "documents")).drop("kept")
+
+
+def phrase_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document of ``documents`` without passages of earlier ones."""
+    return phrases.remove_repeated_passages(_table(spark, folder, "documents")).drop("kept")

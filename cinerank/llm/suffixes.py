@@ -68,27 +68,27 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:len(values) - width + 1], before[width - 1:len(values)])
 
 
-def find_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
-    """Runs of windows with one anchor in up to 2 * SLICE_BYTES bytes of text."""
+def find_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> Runs:
+    """Runs of windows with one anchor in up to 2 * SLICE_BYTES symbols (bytes or word hashes)."""
     n = len(data)
     size = np.diff(offsets)
-    windows = np.maximum(size - LENGTH + 1, 0)
+    windows = np.maximum(size - length + 1, 0)
     total = int(windows.sum())
     if not total:
         return Runs(*[np.zeros(0, dtype=np.int64)] * 5)
     rolling = RollingHash(data)
-    at = np.arange(n - ANCHOR + 1)
-    grams = rolling.of(at, at + ANCHOR)
-    least = _sliding_min((grams & ~_POSITION) | at.astype(np.uint64), LENGTH - ANCHOR + 1)
+    at = np.arange(n - anchor + 1)
+    grams = rolling.of(at, at + anchor)
+    least = _sliding_min((grams & ~_POSITION) | at.astype(np.uint64), length - anchor + 1)
     valid = np.arange(total) + np.repeat(offsets[:-1] - (np.cumsum(windows) - windows), windows)
     least = least[valid]
     first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     start, count = valid[first], np.diff(np.append(first, total))
     where = (least[first] & _POSITION).astype(np.int64)
-    lead = sum(data[where + i].astype(np.uint64) << np.uint64(56 - 8 * i) for i in range(4))
+    lead = sum((data[where + i].astype(np.uint64) & np.uint64(255)) << np.uint64(56 - 8 * i) for i in range(4))
     return Runs(np.searchsorted(offsets, start, side="right") - 1, start, count,
                 (lead | (grams[where] >> np.uint64(32))).view(np.int64),
-                rolling.of(start, start + count + LENGTH - 1).view(np.int64))
+                rolling.of(start, start + count + length - 1).view(np.int64))
 
 
 def _slice_runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Runs, np.ndarray, np.ndarray]]:
