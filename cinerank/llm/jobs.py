@@ -53,7 +53,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document of ``documents`` without repeated byte strings."""
-    return suffixes.remove_repeated_strings(_table(spark, folder, "documents")).drop("kept")
+    return suffixes.remove_repeated_strings(_table(spark, folder, "documents")).drop("kept", "carried")
 
 
 def phrase_dedup(spark: SparkSession, folder: str) -> DataFrame:

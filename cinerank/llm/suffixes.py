@@ -227,11 +227,14 @@ def _compare_windows(runs: DataFrame) -> DataFrame:
     return runs.mapInArrow(compare, "doc_id long, place long")
 
 
-def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            carry: tuple[str, ...] = ()) -> DataFrame:
     """Documents without the byte strings that also start earlier.
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs of
-    removed bytes), ``kept_sha256`` and ``kept``, the bytes that stay, in order.
+    removed bytes), ``kept_sha256`` of the bytes that stay, and ``kept``, their
+    text (characters that were cut through are left out).  Columns named in
+    ``carry`` come along in a struct ``carried``.
     A null text is an empty one.  Repeated rows start at the same places, so
     neither is earlier and they give equal results; null ids count as the
     smallest.  Other columns are ignored.
@@ -240,7 +243,9 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     checkpoint_dir(spark)
     ship_package(spark)
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NULL_ID)).alias("doc_id"),
-                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+                       F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
+    whole_docs, docs = docs, docs.drop("carried")
     same_text = Window.partitionBy("anchor", "text").orderBy("doc_id", _first_byte(F.col("place")))
     same_anchor = Window.partitionBy("anchor")
     compared = (find_entries(docs).repartitionByRange("anchor")
@@ -275,10 +280,11 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
                 "doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(counts, pa.int64()),
                 "kept_sha256": pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string()),
-                "kept": pa.array(kept, pa.binary())})
+                "kept": pa.array([k.decode(errors="ignore") for k in kept], pa.string()),
+                "carried": batch.column("carried")})
 
-    tagged = docs.withColumn("tag", F.crc32(F.col("text").cast("binary")).bitwiseAND(0x1FFFFFF))
-    return (tagged.join(spans, ["doc_id", "tag"], "left").select("doc_id", "text", "places")
-            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, "
-                             "kept_sha256 string, kept binary")
+    tagged = whole_docs.withColumn("tag", F.crc32(F.col("text").cast("binary")).bitwiseAND(0x1FFFFFF))
+    return (tagged.join(spans, ["doc_id", "tag"], "left").select("doc_id", "text", "places", "carried")
+            .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
+                             f"kept string, carried {whole_docs.schema['carried'].dataType.simpleString()}")
             .withColumn("doc_id", F.when(F.col("doc_id") != _NULL_ID, F.col("doc_id"))))
