@@ -44,6 +44,10 @@ MAX_SUBSETS = 100
 # Any order gives the same links, this one keeps common n-grams out of the lists.
 MAX_FREQUENT = 500_000
 
+# Hash ranges in which the n-grams of a set are counted.  The sum of the lesser
+# counts bounds what two sets have in common, which spares most comparisons.
+PROFILE = 256
+
 # Marks the larger set of a pair in an index entry, above the bits of a node.
 SECOND = 1 << 62
 
@@ -85,8 +89,14 @@ def _node(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0]) >> 2
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many n-grams fall into each of ``PROFILE`` hash ranges, up to 255."""
+    counts = np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=PROFILE)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _describe(docs: DataFrame) -> DataFrame:
-    """A row per document (doc_id, size, node), and rows (shingle, seen) of repeated n-grams."""
+    """A row per document (doc_id, size, node, profile), and rows (shingle, seen) of repeated n-grams."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text")))
@@ -94,16 +104,18 @@ def _describe(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "size": pa.array([len(s) for s in sets], pa.int32()),
                 "node": pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
+                "profile": pa.array([_profile(s) if len(s) else None for s in sets], pa.binary()),
                 "shingle": pa.nulls(n, pa.int64()), "seen": pa.nulls(n, pa.int64())})
             distinct = {_node(s): s for s in sets}  # copies make one list entry
             keys, seen = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
             keys, seen = keys[seen > 1], seen[seen > 1]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.nulls(len(keys), pa.int64()), "size": pa.nulls(len(keys), pa.int32()),
-                "node": pa.nulls(len(keys), pa.int64()), "shingle": pa.array(keys.view(np.int64)),
+                "node": pa.nulls(len(keys), pa.int64()), "profile": pa.nulls(len(keys), pa.binary()),
+                "shingle": pa.array(keys.view(np.int64)),
                 "seen": pa.array(seen)})
 
-    return docs.mapInArrow(describe, "doc_id long, size int, node long, shingle long, seen long")
+    return docs.mapInArrow(describe, "doc_id long, size int, node long, profile binary, shingle long, seen long")
 
 
 def _index(docs: DataFrame, keys: np.ndarray, seen: np.ndarray) -> DataFrame:
@@ -181,13 +193,32 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(read, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _plausible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose profiles allow enough n-grams in common."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, PROFILE)
+                    for c in ("x", "y"))
+            most = np.where((x == 255) | (y == 255), np.maximum(x, y).astype(np.int64) << 32, np.minimum(x, y)).sum(axis=1)
+            sizes = batch.column("size_x").to_numpy().astype(np.int64) + batch.column("size_y").to_numpy()
+            good = pa.array((100 + PERCENT) * most >= PERCENT * sizes)
+            yield batch.select(["a", "b"]).filter(good)
+
+    side = lambda node, name: profiles.select(F.col("node").alias(node), F.col("profile").alias(name),
+                                              F.col("size").alias(f"size_{name}"))
+    return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(check, "a long, b long")
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
+    pairs = _plausible(pairs, profiles).checkpoint()
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    sets = _sets(docs, nodes)
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(left, "a").join(right, "b")
-            .filter(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b"))
+            .filter(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b").checkpoint())
 
 
 def _pairs(a: str, b: str) -> list:
@@ -234,9 +265,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .withColumns({"smaller": F.lag("size").over(by_size), "larger": F.lead("size").over(by_size)})
              .filter(near("smaller") | near("larger"))
              .withColumn("pivot", F.min("node").over(one_list)).select("key", "node", "size", "pivot").checkpoint())
-    sets = _sets(docs, large.select("node")).checkpoint()
+    profiles = (described.filter("node is not null").join(large.select("node").distinct(), "node", "left_semi")
+                .select("node", "size", "profile").dropDuplicates(["node"]).checkpoint())
     tried = large.filter("node != pivot").select(*_pairs("node", "pivot")).distinct()
-    links = certain.unionByName(_linked(tried, sets)).checkpoint()
+    links = certain.unionByName(_linked(docs, tried, profiles)).checkpoint()
     groups = connected_components(links)
 
     # Every pair that is still apart has a member outside its list's main component.
@@ -251,7 +283,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .filter((F.col("component") != F.col("other_component"))
                      & (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size")))
              .select(*_pairs("node", "other")).distinct())
-    groups = connected_components(links.unionByName(_linked(apart, sets)))
+    groups = connected_components(links.unionByName(_linked(docs, apart, profiles)))
 
     named = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.filter("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
