@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinerank.llm import fingerprints, html, jaccard, licenses, packing, phrases, quality, suffixes
+from cinerank.llm import (fingerprints, html, jaccard, licenses, neighbours, packing, phrases, pieces,
+                          quality, suffixes)
 from cinerank.sources.tables import table_path
 
 
@@ -59,3 +61,14 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document of ``documents`` without passages of earlier ones."""
     return phrases.remove_repeated_passages(_table(spark, folder, "documents")).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Five nearest vectors of every fiftieth vector of ``embeddings``."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Three best segmentations of every document of ``documents``, without the ids themselves."""
+    found = pieces.encode_best(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "rank", "score", F.size("ids").alias("n_pieces"), "ids_crc32", "exact")
