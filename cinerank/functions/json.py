@@ -32,19 +32,24 @@ def _trimmed(col: Column) -> Column:
     return F.btrim(col, F.lit(JSON_WS))
 
 
+def _one_value(t: Column) -> Column:
+    """True when the text stays one element inside an array: no second value, no stray bracket."""
+    return F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+
+
 def is_json(col: Column) -> Column:
     """True when the text is exactly one JSON value (false for null text)."""
     t = _trimmed(col)
     first, last = F.left(t, F.lit(1)), F.right(t, F.lit(1))
     closes = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
               | ((first == '"') & (last == '"') & (F.length(t) >= 2)) | t.rlike(_SCALAR))
-    return F.coalesce(parse(col).isNotNull() & closes, F.lit(False))
+    return F.coalesce(parse(col).isNotNull() & closes & _one_value(t), F.lit(False))
 
 
 def is_json_object(col: Column) -> Column:
     """True when the text is exactly one JSON object."""
     t = _trimmed(col)
-    return F.coalesce(parse(col).isNotNull() & t.startswith("{") & t.endswith("}"),
+    return F.coalesce(parse(col).isNotNull() & t.startswith("{") & t.endswith("}") & _one_value(t),
                       F.lit(False))
 
 

@@ -181,7 +181,8 @@ def _number(x, strip_commas: bool = False):
             s = F.regexp_replace(s, ",", "")
         from_str = _bind(F.trim(s), lambda s: F.when(s == "", F.lit(0.0)).when(
             s.rlike(_DECIMAL), s.try_cast("double")))
-        return F.when(_numeric_type(t), F.try_variant_get(v, "$", "double")).otherwise(from_str)
+        number = F.when(_numeric_type(t), F.try_variant_get(v, "$", "double")).otherwise(from_str)
+        return _bind(number, lambda n: F.when(F.abs(n) < float("inf"), n))
     return _typed(x, of)
 
 
@@ -211,7 +212,7 @@ def _year_value(x, depth: int = 2):
     def of(v, t):
         num = F.when(_numeric_type(t), F.try_variant_get(v, "$", "double"))
         digits = _nonempty(F.regexp_extract(F.coalesce(_string_of(v, t), F.lit("")), r"([0-9]{4})", 1))
-        out = F.coalesce(num.cast("int"), digits.cast("int"))
+        out = F.coalesce(num.try_cast("int"), digits.try_cast("int"))
         if depth > 0:
             out = F.coalesce(out, F.when(t == "OBJECT", _year_value(_get(v, "$.year"), depth - 1)))
         return out
