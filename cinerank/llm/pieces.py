@@ -16,9 +16,12 @@ import math
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from bisect import insort
+from collections.abc import Iterable, Iterator
 from itertools import product
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from cinerank.session import ship_package
 BEST = 3
 
 # Segmented words that a task remembers.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 400_000
 
 SPACE = "▁"        # how pieces write a space
 _LITERAL = "\ud800"     # stands for that character where the text itself holds it
@@ -58,46 +61,52 @@ class PieceModel:
             total = math.log(sum(1 / (rank + 2) for rank in range(len(plain))))
             scores = {i: -math.log(2 - s) - total for i, s in scores.items()}
         self.text = {i: model.id_to_piece(i) for i in plain}
-        self.pieces = {self.text[i]: (i, scores[i]) for i in plain
-                       if SPACE not in self.text[i].lstrip(SPACE)}
-        self.longest = max(map(len, self.pieces))
+        self.finder = ahocorasick.Automaton()
+        for i in plain:
+            if SPACE not in self.text[i].lstrip(SPACE):
+                self.finder.add_word(self.text[i], (len(self.text[i]), scores[i], (i,)))
+        self.finder.make_automaton()
+        self.written = {i: text.replace(SPACE, " ").encode() for i, text in self.text.items()}
+        self.written |= {i: bytes([value]) for value, i in enumerate(self.byte_ids)}
 
     def _edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For every position, the pieces that end there: start, score, ids."""
-        find, longest = self.pieces.get, self.longest
-        edges: list = [[]]
-        for end in range(1, len(word) + 1):
-            here = [(start, found[1], (found[0],)) for start in range(max(0, end - longest), end)
-                    if (found := find(word[start:end]))]
-            if not here or here[-1][0] != end - 1:
+        """For every position, the pieces that end there, longest first: start, score, ids."""
+        edges: list = [[] for _ in range(len(word) + 1)]
+        for last, (length, score, ids) in self.finder.iter(word):
+            edges[last + 1].append((last + 1 - length, score, ids))
+        for end, here in enumerate(edges):
+            if end and (not here or here[-1][0] != end - 1):
                 data = word[end - 1].replace(_LITERAL, SPACE).encode()
                 here.append((end - 1, _BYTE_SCORE * len(data), tuple(self.byte_ids[b] for b in data)))
-            edges.append(here)
         return edges
 
     def segment(self, word: str, count: int) -> list[Segmentation]:
-        """The ``count`` best segmentations of a word, best first; ties by ids."""
+        """The ``count`` best segmentations of a word, best first."""
         edges = self._edges(word)
-        best = [0.0]
-        for here in edges[1:]:
-            best.append(max(best[start] + score for start, score, _ in here))
-        heap = [(-best[-1], (), len(word), 0.0)]
+        best = [0.0] * len(edges)
+        for end in range(1, len(edges)):
+            best[end] = max([best[start] + score for start, score, _ in edges[end]])
+        # Every open state leads to a segmentation of exactly its cost, and no two to
+        # the same one, so states beyond the number still wanted can be let go.
+        states = [(-best[-1], (), len(word), 0.0)]
         out: list[Segmentation] = []
-        while heap and len(out) < count:
-            _, ids, at, done = heapq.heappop(heap)
+        while states and len(out) < count:
+            _, ids, at, done = states.pop(0)
             if at == 0:
                 out.append((done, ids))
                 continue
             for start, score, more in edges[at]:
-                heapq.heappush(heap, (-(best[start] + score + done), more + ids, start, score + done))
+                cost = -(best[start] + score + done)
+                if len(states) + len(out) < count:
+                    insort(states, (cost, more + ids, start, score + done))
+                elif cost < states[-1][0]:
+                    states.pop()
+                    insort(states, (cost, more + ids, start, score + done))
         return out
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text that was encoded."""
-        first_byte = self.byte_ids[0]
-        data = b"".join(self.text[i].replace(SPACE, " ").encode() if i in self.text else bytes([i - first_byte])
-                        for i in ids)
-        return data.decode()[1:]
+        return b"".join(map(self.written.__getitem__, ids)).decode()[1:]
 
 
 class Encoder:
@@ -105,33 +114,40 @@ class Encoder:
 
     def __init__(self, model: PieceModel, count: int = BEST):
         self.model, self.count = model, count
-        self._words: dict[str, list[Segmentation]] = {}
-
-    def _word(self, word: str) -> list[Segmentation]:
-        found = self._words.get(word)
-        if found is None:
-            if len(self._words) >= CACHED_WORDS:
-                self._words.clear()
-            plain = word.replace(SPACE, _LITERAL).replace(" ", SPACE)
-            found = self._words[word] = self.model.segment(plain, self.count)
-        return found
-
-    def encode(self, text: str) -> list[Segmentation]:
-        """The best segmentations of a text, best first."""
-        words = [self._word(word) for word in _WORD.findall(" " + text)]
-        total = sum(word[0][0] for word in words)
+        # Per word: score and 32-bit ids of its best segmentation, what the second
+        # one costs more, and all of them as (further cost, ids).
+        self._words: dict[str, tuple[float, bytes, float, list[tuple[float, bytes]]]] = {}
+
+    def _segment(self, word: str) -> tuple[float, bytes, float, list[tuple[float, bytes]]]:
+        plain = word.replace(SPACE, _LITERAL).replace(" ", SPACE)
+        found = self.model.segment(plain, self.count)
+        best = found[0][0]
+        choices = [(best - score, array("i", ids).tobytes()) for score, ids in found]
+        return best, choices[0][1], choices[1][0] if len(choices) > 1 else math.inf, choices
+
+    def encode(self, text: str) -> list[tuple[float, bytes]]:
+        """The best segmentations of a text, best first: score and 32-bit ids."""
+        if len(self._words) >= CACHED_WORDS:
+            self._words.clear()
+        words = _WORD.findall(" " + text)
+        for word in set(words).difference(self._words):
+            self._words[word] = self._segment(word)
+        scores, ids, margins, choices = zip(*map(self._words.__getitem__, words))
+        total = math.fsum(scores)
         # Only the words whose second choice costs least can differ among the best.
-        loose = heapq.nsmallest(self.count - 1, (
-            (word[0][0] - word[1][0], i) for i, word in enumerate(words) if len(word) > 1))
-        places = [i for _, i in loose]
-        choices = heapq.nsmallest(self.count, (
-            (sum(words[i][0][0] - words[i][c][0] for i, c in zip(places, choice)), choice)
-            for choice in product(*[range(len(words[i])) for i in places])))
+        margin = np.array(margins)
+        loose = min(self.count - 1, len(margin))
+        near = np.flatnonzero(margin <= np.partition(margin, loose - 1)[loose - 1]) if loose else []
+        places = [i for i in sorted(near, key=margins.__getitem__)[:loose] if len(choices[i]) > 1]
+        picks = heapq.nsmallest(self.count, (
+            (sum(choices[i][c][0] for i, c in zip(places, pick)), pick)
+            for pick in product(*[range(len(choices[i])) for i in places])))
         out = []
-        for cost, choice in choices:
-            pick = dict(zip(places, choice))
-            ids = [t for i, word in enumerate(words) for t in word[pick.get(i, 0)][1]]
-            out.append((total - cost, ids))
+        for cost, pick in picks:
+            parts = list(ids)
+            for i, c in zip(places, pick):
+                parts[i] = choices[i][c][1]
+            out.append((total - cost, b"".join(parts)))
         return out
 
 
@@ -150,16 +166,18 @@ def encode_best(docs: DataFrame, model_path: str, count: int = BEST, id_col: str
         for batch in batches:
             for first in range(0, len(batch), 200):
                 part = batch.slice(first, 200)
-                rows = [(doc_id, rank, score, ids, text)
+                rows = [(doc_id, rank, score, np.frombuffer(ids, np.int32), text)
                         for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())
                         for rank, (score, ids) in enumerate(encoder.encode(text or ""), 1)]
+                ends = np.cumsum([0] + [len(r[3]) for r in rows], dtype=np.int32)
+                ids = pa.array(np.concatenate([r[3] for r in rows]))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array([r[0] for r in rows], pa.int64()),
                     "rank": pa.array([r[1] for r in rows], pa.int32()),
                     "score": pa.array([r[2] for r in rows], pa.float64()),
-                    "ids": pa.array([r[3] for r in rows], pa.list_(pa.int32())),
-                    "ids_crc32": pa.array([zlib.crc32(array("I", r[3]).tobytes()) for r in rows], pa.int64()),
-                    "exact": pa.array([encoder.model.decode(r[3]) == (r[4] or "") for r in rows], pa.bool_())})
+                    "ids": pa.ListArray.from_arrays(pa.array(ends), ids),
+                    "ids_crc32": pa.array([zlib.crc32(r[3]) for r in rows], pa.int64()),
+                    "exact": pa.array([encoder.model.decode(r[3].tolist()) == (r[4] or "") for r in rows], pa.bool_())})
 
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
