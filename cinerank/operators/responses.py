@@ -2,8 +2,7 @@
 
 Bodies are JSON of many shapes.  The result list of a body is its first
 array in document order (see ``functions.json.first_array_items``), and
-each item is conformed to one title record by trying candidate paths in
-order, all with built-in VARIANT expressions.
+each item is conformed to one title record (see ``operators.titles``).
 """
 
 from __future__ import annotations
@@ -12,13 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.json import (first_array_items, first_array_text, first_array_variants,
-                                     is_json, is_variant_object, variant_kind)
+                                     is_json, variant_kind)
+from cinerank.operators.titles import TITLE_FIELDS, item_title, list_titles
+from cinerank.session import ship_package
 
 RESULT_LIMIT = 20
-# Keys that wrap the title record of an item, tried in this order.
-ENVELOPE_KEYS = ["title", "node", "entity", "primaryTitle"]
-# Nested envelopes unwrapped per item; real shapes use at most two.
-MAX_ENVELOPES = 6
 
 
 def is_2xx(status) -> F.Column:
@@ -126,210 +123,14 @@ def attempt_status_stats(responses: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- titles
 
 
-def _get(v, path: str):
-    return F.try_variant_get(v, path, "variant")
+def normalize_titles(items: DataFrame, item_col: str = "item") -> DataFrame:
+    """Conform result items (JSON text) of many shapes to one title record.
 
-
-def _is_object(x):
-    return is_variant_object(x)
-
-
-def _type(x):
-    """Type name of a JSON value: ``OBJECT``, or its schema for other values."""
-    return F.when(_is_object(x), F.lit("OBJECT")).otherwise(F.schema_of_variant(x))
-
-
-def _present(x):
-    return x.isNotNull() & (_type(x) != "VOID")
-
-
-def _bind(value, fn):
-    """``fn(value)`` with ``value`` evaluated once and passed as a lambda
-    variable, so ``fn`` may use it many times without copying it."""
-    return F.transform(F.array(value), fn)[0]
-
-
-def _typed(x, fn):
-    """``fn(v, t)`` with the value ``v`` and its type name ``t`` bound once."""
-    return _bind(x, lambda v: _bind(_type(v), lambda t: fn(v, t)))
-
-
-def _string_of(v, t):
-    return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
-
-
-def _string(x):
-    return F.when(_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
-
-
-def _nonempty(s):
-    return F.when(s != "", s)
-
-
-def _numeric_type(t):
-    return t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-
-
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-
-
-def _number(x, strip_commas: bool = False):
-    """A JSON number, or a string that reads as a finite decimal; '' reads as 0."""
-    def of(v, t):
-        s = _string_of(v, t)
-        if strip_commas:
-            s = F.regexp_replace(s, ",", "")
-        from_str = _bind(F.trim(s), lambda s: F.when(s == "", F.lit(0.0)).when(
-            s.rlike(_DECIMAL), s.try_cast("double")))
-        number = F.when(_numeric_type(t), F.try_variant_get(v, "$", "double")).otherwise(from_str)
-        return _bind(number, lambda n: F.when(F.abs(n) < float("inf"), n))
-    return _typed(x, of)
-
-
-def _first_present(v, keys):
-    """Value of the first key of an object whose value is not null."""
-    cands = []
-    for key in keys:
-        cands.append(_bind(_get(v, f"$['{key}']"), lambda x: F.when(_present(x), x)))
-    return F.coalesce(*cands)
-
-
-def _rating_value(x):
-    return _typed(x, lambda v, t: F.when(
-        t == "OBJECT", _number(_first_present(v, ["aggregateRating", "rating", "score", "value"])))
-        .otherwise(_number(v)))
-
-
-def _votes_value(x, objects_only: bool = False):
-    def of(v, t):
-        scalar = F.lit(None).cast("double") if objects_only else _number(v, strip_commas=True)
-        return F.when(t == "OBJECT", _number(_first_present(v, ["voteCount", "votes"]),
-                                             strip_commas=True)).otherwise(scalar)
-    return _typed(x, of)
-
-
-def _year_value(x, depth: int = 2):
-    def of(v, t):
-        num = F.when(_numeric_type(t), F.try_variant_get(v, "$", "double"))
-        digits = _nonempty(F.regexp_extract(F.coalesce(_string_of(v, t), F.lit("")), r"([0-9]{4})", 1))
-        out = F.coalesce(num.try_cast("int"), digits.try_cast("int"))
-        if depth > 0:
-            out = F.coalesce(out, F.when(t == "OBJECT", _year_value(_get(v, "$.year"), depth - 1)))
-        return out
-    return _typed(x, of)
-
-
-def _type_value(x):
-    return _typed(x, lambda v, t: F.when(t == "STRING", _string_of(v, t)).when(
-        t == "OBJECT", _string(_first_present(v, ["text", "value", "id", "name", "category"]))))
-
-
-TITLE_COLUMNS = ["id", "title", "url", "year", "image", "rating", "ratingVotes", "type"]
-
-
-def _unwrap_once(core):
-    gets = F.struct(*[_get(core, f"$['{k}']").alias(k) for k in ENVELOPE_KEYS])
-    return _bind(gets, lambda g: F.coalesce(*[F.when(_is_object(g[k]), g[k]) for k in ENVELOPE_KEYS],
-                                            core))
-
-
-# Candidate paths per output, in the order they are tried; "core" is the
-# unwrapped title record and "item" the array element itself.
-ID_PATHS = [("core", "id"), ("item", "id"), ("core", "titleId"), ("item", "imdb_id"), ("core", "tconst")]
-TITLE_PATHS = [("core", "title"), ("item", "title"), ("item", "titleText.text"), ("core", "titleText.text"),
-               ("item", "name"), ("item", "nameText.text"), ("item", "originalTitleText.text"),
-               ("core", "originalTitleText.text"), ("item", "primaryTitle"), ("core", "primaryTitle")]
-IMAGE_PATHS = [("core", "image"), ("item", "image"), ("item", "primaryImage.url"),
-               ("core", "primaryImage.url"), ("item", "imageUrl"), ("core", "imageUrl")]
-URL_PATHS = [("core", "url"), ("item", "url")]
-YEAR_PATHS = [("core", "year"), ("item", "year"), ("core", "releaseYear"), ("item", "releaseYear"),
-              ("core", "titleReleaseInfo"), ("core", "startYear"), ("item", "startYear"),
-              ("core", "releaseDate.year"), ("item", "releaseDate.year"),
-              ("core", "titleReleaseInfo.releaseYear"), ("item", "titleReleaseInfo.releaseYear")]
-RATING_PATHS = [("core", "rating"), ("core", "imDbRating"), ("core", "averageRating"),
-                ("core", "ratingValue"), ("core", "ratingsSummary.aggregateRating"),
-                ("core", "titleRating.rating")]
-VOTES_PATHS = [("core", "ratingVotes"), ("core", "ratingcount"), ("core", "ratings"),
-               ("core", "ratingsSummary.voteCount"), ("core", "titleRating.voteCount"),
-               ("core", "primaryRatingsSummary.voteCount")]
-TYPE_PATHS = [("core", "type"), ("item", "type"), ("core", "titleType"), ("item", "titleType"),
-              ("core", "titleCategory")]
-
-_GROUPS = {"id": ID_PATHS, "title": TITLE_PATHS, "image": IMAGE_PATHS, "url": URL_PATHS,
-           "year": YEAR_PATHS, "rating": RATING_PATHS, "votes": VOTES_PATHS + [("core", "rating")],
-           "type": TYPE_PATHS}
-
-
-def _field(group: str, i: int) -> str:
-    return f"{group}_{i}"
-
-
-def _conform(c):
-    """Title record from a struct ``c`` of candidate values (see ``_GROUPS``)."""
-    def vals(group):
-        return [c[_field(group, i)] for i in range(len(_GROUPS[group]))]
-
-    urls = [_string(x) for x in vals("url")]
-    id_from_url = [_nonempty(F.regexp_extract(F.coalesce(u, F.lit("")), r"tt[0-9]+", 0)) for u in urls]
-    ident = F.coalesce(*[_nonempty(_string(x)) for x in vals("id")], *id_from_url, F.lit(""))
-    title = F.coalesce(*[_nonempty(_string(x)) for x in vals("title")], F.lit("Untitled"))
-    image = F.coalesce(*[_nonempty(_string(x)) for x in vals("image")])
-    year = F.coalesce(*[_year_value(x) for x in vals("year")])
-    rating = F.coalesce(*[_rating_value(x) for x in vals("rating")])
-    votes_vals = vals("votes")
-    votes = F.coalesce(*[_votes_value(x) for x in votes_vals[:-1]],
-                       _votes_value(votes_vals[-1], objects_only=True))
-    ttype = F.coalesce(*[_type_value(x) for x in vals("type")])
-    return F.struct(ident.alias("id"), title.alias("title"), F.coalesce(*urls).alias("url"),
-                    year.cast("int").alias("year"), image.alias("image"),
-                    rating.cast("double").alias("rating"),
-                    F.floor(votes).cast("bigint").alias("ratingVotes"), ttype.alias("type"))
-
-
-_RECORDS: dict = {}
-
-
-def _title_record(spark, item_col: str, max_envelopes: int, parsed: bool = False):
-    """The title-record expression of a JSON item column.
-
-    The expression has thousands of nodes, and building it costs one call
-    into the JVM per node, so it is built once per SparkContext and column
-    name and then reused by every query.
-    """
-    key = (spark.sparkContext.applicationId, item_col, max_envelopes, parsed)
-    if key not in _RECORDS:
-        item = F.col(item_col) if parsed else F.try_parse_json(F.col(item_col))
-        steps = F.sequence(F.lit(1), F.lit(max_envelopes))
-
-        def build(item_v):
-            core = F.aggregate(steps, item_v, lambda acc, _: _unwrap_once(acc))
-
-            def with_core(core_v):
-                roots = {"core": core_v, "item": item_v}
-                cands = F.struct(*[_get(roots[root], "$." + path).alias(_field(group, i))
-                                   for group, paths in _GROUPS.items()
-                                   for i, (root, path) in enumerate(paths)])
-                return _bind(cands, _conform)
-            return _bind(core, with_core)
-
-        _RECORDS[key] = _bind(item, build)
-    return _RECORDS[key]
-
-
-def normalize_titles(items: DataFrame, item_col: str = "item",
-                     max_envelopes: int = MAX_ENVELOPES) -> DataFrame:
-    """Conform result items of many shapes to one title record.
-
-    The title record (``core``) is found by descending, while possible, into
-    the first object-valued key among ``title``, ``node``, ``entity`` and
-    ``primaryTitle``.  Each output then takes the first usable candidate
-    of its path list (``ID_PATHS`` and so on) from ``core`` and the item.
-    Items are JSON text or already parsed VARIANT values.
+    See ``operators.titles`` for the rules.
     """
-    parsed = dict(items.dtypes)[item_col] == "variant"
-    record = _title_record(items.sparkSession, item_col, max_envelopes, parsed)
+    ship_package(items.sparkSession)
     keep = [c for c in items.columns if c != item_col]
-    return items.select(*keep, record.alias("_r")).select(*keep, *[F.col(f"_r.{c}") for c in TITLE_COLUMNS])
+    return items.select(*keep, item_title(F.col(item_col)).alias("_r")).select(*keep, "_r.*")
 
 
 def rank_results(titles: DataFrame, limit: int = RESULT_LIMIT, by: str = "request_id") -> DataFrame:
@@ -346,20 +147,23 @@ def search_titles(responses: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
 
     One pass over the log: the per-request aggregation that decides the
     outcome also carries the answering attempt's result text (the smallest
-    usable attempt), so only that attempt's items are parsed and exploded,
-    and the ranking window reuses the aggregation's partitioning on
-    ``request_id`` instead of shuffling again.
+    usable attempt), so only that attempt's items are parsed.  They are ranked
+    within their row, in the order of ``rank_results``, without a second shuffle.
     """
     r = with_result_list(responses)
     won = F.min(F.when(usable_answer(), F.struct("attempt", "result_text"))).alias("_won")
     agg = r.groupBy("request_id").agg(*outcome_aggregates(), won)
     answered = agg.filter(F.col("_won").isNotNull())
-    items = answered.select(
-        "request_id", F.col("_won.attempt").cast("int").alias("attempt"),
-        F.posexplode(F.from_json(F.col("_won.result_text"), "array<variant>")).alias("pos", "item"))
-    titles = normalize_titles(items.withColumn("pos", F.col("pos").cast("int")))
-    return rank_results(titles, limit).select(
-        "request_id", F.col("result_rank").cast("int"), "attempt", "pos", *TITLE_COLUMNS)
+    ship_package(responses.sparkSession)
+    titles = answered.select("request_id", F.col("_won.attempt").cast("int").alias("attempt"),
+                             list_titles(F.col("_won.result_text")).alias("titles"))
+    keyed = F.transform("titles", lambda t, pos: F.struct(
+        F.coalesce(t["rating"], F.lit(0.0)).alias("rating"),
+        F.coalesce(t["ratingVotes"], F.lit(0)).alias("votes"), (-pos).alias("place"), t.alias("title")))
+    best = F.slice(F.sort_array(F.filter(keyed, lambda k: k["title"]["id"] != ""), asc=False), 1, limit)
+    return titles.select("request_id", "attempt", F.posexplode(best).alias("at", "k")).select(
+        "request_id", (F.col("at") + 1).alias("result_rank"), "attempt", (-F.col("k.place")).alias("pos"),
+        "k.title.*")
 
 
 # ---------------------------------------------------------------- display

@@ -39,5 +39,5 @@ def test_search_results_have_no_all_pairs_step(spark, small_dir):
     plan = _plan(rs.search_titles(Tables(spark, small_dir).search_responses))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "SinglePartition" not in plan
-    # The ranking window reuses the aggregation's partitioning on request_id.
-    assert plan.count("Exchange") == 1 and "WindowGroupLimit" in plan
+    # Items are ranked within their request's row, after the one shuffle on request_id.
+    assert plan.count("Exchange") == 1 and "Window" not in plan

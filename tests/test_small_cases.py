@@ -14,6 +14,7 @@ from cinerank.operators import labels as lab
 from cinerank.operators import querygen
 from cinerank.operators import registry as reg
 from cinerank.operators import responses as rs
+from cinerank.operators.titles import TITLE_FIELDS, title_record
 from cinerank.operators import vectors as vec
 
 
@@ -159,6 +160,48 @@ def test_title_normalization(spark):
     assert got == EXPECTED
 
 
+def _wrapped(item, times):
+    return item if times == 0 else {"node": _wrapped(item, times - 1)}
+
+
+@pytest.mark.parametrize("item, field, expected", [
+    (_wrapped({"id": "tt1"}, 7), "id", "tt1"),
+    (_wrapped({"id": "tt1"}, 60), "id", "tt1"),
+    ({"year": {"year": {"year": {"year": "in 1987"}}}}, "year", 1987),
+    ({"year": 99999999999, "startYear": 2001}, "year", 2001),
+    ({"rating": "1e999", "averageRating": 6.5}, "rating", 6.5),
+    ({"rating": 10 ** 400}, "rating", None),
+    ({"ratingVotes": 1e30, "ratingcount": "1,204"}, "ratingVotes", 1204),
+    ({"rating": 7}, "ratingVotes", None),
+    ({"rating": {"votes": " 12 "}}, "ratingVotes", 12),
+    ({"title": "\ud83d"}, "title", "?"),
+    ({"url": None}, "url", None),
+    ("text", "title", "Untitled"),
+    (None, "id", ""),
+])
+def test_odd_title_records(item, field, expected):
+    assert dict(zip(TITLE_FIELDS, title_record(item)))[field] == expected
+
+
+def test_search_titles_and_cards(spark):
+    """Made-up answers: the first attempt holds nothing, the second one ranks by rating, then votes."""
+    second = {"results": [{"id": "tt1", "rating": "1e999"}, {"name": "no id", "rating": 10},
+                          {"id": "tt2", "rating": 8, "ratingVotes": 5, "type": "tvMovie"},
+                          {"id": "tt3", "rating": 8, "ratingVotes": "1,000", "year": 99999999999}]}
+    rows = [("r", 1, 200, "{}"), ("r", 2, 200, json.dumps(second)), ("r", 3, 200, '[{"id": "tt9"}]'),
+            ("x", 1, 500, '[{"id": "tt9"}]'), ("n", 1, 200, None)]
+    responses = spark.createDataFrame(rows, "request_id string, attempt int, status int, body string").withColumns(
+        {"query_text": F.lit("q"), "received_at": F.current_timestamp()})
+    titles = rs.search_titles(responses)
+    got = [(r["result_rank"], r["id"], r["attempt"], r["pos"]) for r in titles.orderBy("result_rank").collect()]
+    assert got == [(1, "tt3", 2, 3), (2, "tt2", 2, 2), (3, "tt1", 2, 0)]
+    cards = [(r["id"], r["year_label"], r["rating_label"], r["type_label"])
+             for r in rs.result_cards(titles).orderBy("result_rank").collect()]
+    assert cards == [("tt3", "Año por confirmar", "8.0", "Unknown type"),
+                     ("tt2", "Año por confirmar", "8.0", "Tv Movie"),
+                     ("tt1", "Año por confirmar", "N/A", "Unknown type")]
+
+
 def test_result_order_within_a_request(spark):
     items = [json.dumps(b[next(iter(b))][0]) if isinstance(b, dict) and "data" not in b else None
              for b in BODIES[:4]]
