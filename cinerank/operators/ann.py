@@ -14,7 +14,7 @@ on the query key finish the search as in exact retrieval; ties break by
 ``imdb_id``.  The returned similarities are exact for the returned pairs;
 only a near neighbour in an unprobed list can be missed.
 
-Only the centroids (``n_lists x dim``, capped) and one query block at a
+Only the centroids (``n_lists x dim``, about the square root of the collection) and one query block at a
 time reach the driver, and both are broadcast with a known bound.
 """
 
@@ -36,9 +36,6 @@ from cinerank.operators.retrieval import (DEFAULT_BLOCK_ROWS, _finish_top_k, _ke
                                           _local_top_k, _prepare, _query_blocks, _unit_rows)
 from cinerank.session import ship_package
 
-MAX_LISTS = 4096
-TRAIN_PER_LIST = 256
-
 
 class IvfIndex:
     """Centroids, list sizes and the movie table tagged with its lists."""
@@ -81,13 +78,8 @@ def build_ivf(movies: DataFrame, dim: int = 384, n_lists: int | None = None, n_a
     unit = F.transform("embedding", lambda x: x.cast("double") / (norm + F.lit(eps)))
     n = m.count()
     if n_lists is None:
-        n_lists = max(1, min(MAX_LISTS, round(math.sqrt(max(1, n)))))
-    # The centroids are learned from at most TRAIN_PER_LIST points per list,
-    # a seeded sample, so training cost stays bounded as the collection
-    # grows; every movie is still assigned to lists below.
-    train = m if n <= TRAIN_PER_LIST * n_lists else m.sample(
-        fraction=min(1.0, 1.2 * TRAIN_PER_LIST * n_lists / n), seed=seed)
-    feats = train.select(array_to_vector(unit).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+        n_lists = max(1, round(math.sqrt(n)))
+    feats = m.select(array_to_vector(unit).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
     km = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="_v").fit(feats)
     feats.unpersist()
     centroids = _unit_rows(np.asarray(km.clusterCenters(), dtype=np.float64), eps)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators import catalog as cat_ops
 from cinerank.operators import checkpoint as ck_ops
 from cinerank.operators import records as rec_ops
-from cinerank.sources.files import write_ids, write_stage
-from cinerank.sources.tables import Tables
+from cinerank.sources.files import path_exists, write_ids, write_stage
+from cinerank.sources.tables import SCHEMAS, Tables, table_path
 
 
 def catalog_table(spark: SparkSession, root: str) -> DataFrame:
@@ -22,6 +22,13 @@ def enriched_table(spark: SparkSession, root: str) -> DataFrame:
     return rec_ops.enrich_catalog(catalog_table(spark, root), Tables(spark, root).fetch_records)
 
 
+def checkpoint_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the fetch checkpoint; without a checkpoint nothing is done yet."""
+    if path_exists(spark, table_path(root, "processed_ids")):
+        return Tables(spark, root).processed_ids
+    return spark.createDataFrame([], SCHEMAS["processed_ids"])
+
+
 def build_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the catalog, and write its ids as the fetch input list."""
     stored = write_stage(catalog_table(spark, root), "catalog")
@@ -31,14 +38,14 @@ def build_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def pending_fetch_ids(spark: SparkSession, root: str) -> DataFrame:
     """Catalog ids not yet in the checkpoint, written as the next fetch input."""
-    pending = ck_ops.pending_fetch_ids(catalog_table(spark, root), Tables(spark, root).processed_ids)
+    pending = ck_ops.pending_fetch_ids(catalog_table(spark, root), checkpoint_lines(spark, root))
     write_ids(pending, "fetch_pending_ids")
     return pending
 
 
 def fetch_progress(spark: SparkSession, root: str) -> DataFrame:
     """Catalog ids, distinct checkpointed ids and ids still pending."""
-    return ck_ops.fetch_progress(catalog_table(spark, root), Tables(spark, root).processed_ids)
+    return ck_ops.fetch_progress(catalog_table(spark, root), checkpoint_lines(spark, root))
 
 
 def reconcile_checkpoint(spark: SparkSession, root: str) -> DataFrame:

@@ -9,16 +9,9 @@ from pyspark.sql import functions as F
 
 from cinerank.operators import checkpoint as ck_ops
 from cinerank.operators import fetching
-from cinerank.plans.catalog import catalog_table
+from cinerank.plans.catalog import catalog_table, checkpoint_lines
 from cinerank.session import work_dir
-from cinerank.sources.files import write_stage
-from cinerank.sources.tables import Tables
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from cinerank.sources.files import path_exists, write_stage
 
 
 def fetch_metadata(spark: SparkSession, root: str, transport_factory,
@@ -42,8 +35,8 @@ def fetch_metadata(spark: SparkSession, root: str, transport_factory,
     base = f"{work_dir(spark)}/fetch"
     records_path = records_path or f"{base}/records"
     checkpoint_path = checkpoint_path or f"{base}/processed_ids"
-    lines = Tables(spark, root).processed_ids
-    if _exists(spark, checkpoint_path):
+    lines = checkpoint_lines(spark, root)
+    if path_exists(spark, checkpoint_path):
         lines = lines.unionByName(spark.read.text(checkpoint_path).withColumnRenamed("value", "line"))
     pending = ck_ops.pending_fetch_ids(catalog_table(spark, root), lines)
     fetched = write_stage(

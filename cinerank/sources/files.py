@@ -38,17 +38,22 @@ def scan_ndjson(spark: SparkSession, path: str, schema: str = "imdb_id STRING, r
     return spark.read.schema(schema).json(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or anything that matches its pattern, exists."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(target)
+    return found is not None and len(found) > 0
+
+
 def scan_ids(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
     """Read one id per line; strip white space and drop blank lines.
 
     A missing checkpoint is an empty id set when ``missing_ok``.
     """
-    try:
-        lines = spark.read.text(path).withColumnRenamed("value", "line")
-    except Exception:  # Spark raises AnalysisException for a missing path.
-        if not missing_ok:
-            raise
+    if missing_ok and not path_exists(spark, path):
         lines = spark.createDataFrame([], "line STRING")
+    else:
+        lines = spark.read.text(path).withColumnRenamed("value", "line")
     return checkpoint_ids(lines)
 
 

@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from cinerank.plans import catalog
 from cinerank.sources.files import latest_stage, scan_ids, scan_ndjson, scan_tsv, write_ids, write_stage
 
 
@@ -61,3 +62,10 @@ def test_stage_tables_are_new_runs_and_the_newest_complete_one_wins(spark):
     newest = latest_stage(spark, "roundtrip_stage")
     assert newest is not None
     assert {r["v"] for r in spark.read.parquet(newest).collect()} == {"b"}
+
+
+def test_catalog_ids_are_pending_without_a_checkpoint(spark, small_dir, tmp_path):
+    for name in ("title_basics", "title_ratings"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_dir}/{name}.parquet")
+    pending = catalog.pending_fetch_ids(spark, str(tmp_path))
+    assert pending.count() == catalog.catalog_table(spark, str(tmp_path)).count() > 0
