@@ -38,8 +38,12 @@ ANCHOR = 20
 SYMBOLS = 5
 SYMBOL_WORDS = WORDS // SYMBOLS
 
+# A symbol is written as this many 8-bit characters.  An automaton searches the branches
+# of a node one by one, so a small alphabet keeps it fast however many windows it holds.
+SYMBOL_CHARS = 5
+
 # Runs that one automaton is compiled from, about; an anchor's runs stay together.
-SHARD_RUNS = 5_000
+SHARD_RUNS = 500
 
 # Binary logarithm of the 64-bit words in the bitmap of wanted runs (16 MB).
 BITMAP_WORDS = 21
@@ -127,45 +131,54 @@ def _run_words(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def locate_repeats(runs: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int]]:
     """Windows of the runs (doc_id, place, words) that a smaller doc_id holds too: doc_id, place."""
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    automaton = ahocorasick.Automaton()
+    size = SYMBOLS * SYMBOL_CHARS
     streams = []
-    for doc_id, place, words in sorted(runs):
+    for doc_id, place, words in sorted(runs, reverse=True):  # the smallest owner of a window is stored last
         keys = np.frombuffer(words, dtype=np.uint64)
         at = np.arange(len(keys) - SYMBOL_WORDS + 1)
-        symbols = (RollingHash(keys).of(at, at + SYMBOL_WORDS) >> np.uint64(34)).tolist()
+        symbols = RollingHash(keys).of(at, at + SYMBOL_WORDS).view(np.uint8).reshape(-1, 8)[:, :SYMBOL_CHARS]
         for phase in range(SYMBOL_WORDS):  # windows that start at phase, phase + 10, ...
-            stream = tuple(symbols[phase::SYMBOL_WORDS])
-            for i in range(len(stream) - SYMBOLS + 1):
-                window = stream[i:i + SYMBOLS]
-                if not automaton.exists(window):
-                    automaton.add_word(window, doc_id)
-            if len(stream) >= SYMBOLS:
+            stream = symbols[phase::SYMBOL_WORDS].tobytes().decode("latin-1")
+            for i in range(0, len(stream) - size + 1, SYMBOL_CHARS):
+                automaton.add_word(stream[i:i + size], doc_id)
+            if len(stream) >= size:
                 streams.append((doc_id, place, phase, stream))
     if not streams:
         return
     automaton.make_automaton()
     for doc_id, place, phase, stream in streams:
         for end, owner in automaton.iter(stream):
-            if owner < doc_id:
-                first = phase + (end - SYMBOLS + 1) * SYMBOL_WORDS
+            symbol, between = divmod(end - size + 1, SYMBOL_CHARS)
+            if owner < doc_id and not between:
+                first = phase + symbol * SYMBOL_WORDS
                 yield doc_id, (place & ~0x7F) + (first << 32) + 1
 
 
 def _stream_shards(runs: DataFrame) -> DataFrame:
-    """Repeats found by the automata of a partition's runs, which come sorted by anchor."""
+    """Repeats found by the automata of a partition's runs, which come sorted by anchor.
+
+    Of runs with equal words only those of the smallest document count: the
+    others are repeats as a whole, which the join on the anchor has settled.
+    """
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, last = [], None
+        held, last = {}, None
         for batch in batches:
-            for anchor, *run in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, doc_id, place, words in zip(*(c.to_pylist() for c in batch.columns)):
                 if anchor != last and len(held) >= SHARD_RUNS:
                     yield found(held)
-                    held = []
+                    held = {}
                 last = anchor
-                held.append(tuple(run))
+                owner, places = held.get(words, (None, None))
+                if owner is None or doc_id < owner:
+                    held[words] = doc_id, [place]
+                elif doc_id == owner:
+                    places.append(place)
         yield found(held)
 
-    def found(held: list) -> pa.RecordBatch:
-        pairs = list(locate_repeats(held))
+    def found(held: dict[bytes, tuple[int, list[int]]]) -> pa.RecordBatch:
+        pairs = list(locate_repeats([(doc_id, place, words) for words, (doc_id, places) in held.items()
+                                     for place in places]))
         return pa.RecordBatch.from_pydict({"doc_id": pa.array([d for d, _ in pairs], pa.int64()),
                                            "place": pa.array([p for _, p in pairs], pa.int64())})
 
