@@ -7,6 +7,9 @@ so segmentations come out best first and no more states than needed are met.
 
 Pieces do not reach over the start of a word, so each distinct word is
 segmented once; the best segmentations of a text combine those of its words.
+The forward pass runs over many words at once and also tells what a word's
+second choice costs; the search runs for the words whose second choice can be
+among the best of a text.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ import zlib
 from array import array
 from bisect import insort
 from collections.abc import Iterable, Iterator
-from itertools import product
+from itertools import chain, product
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -34,6 +38,9 @@ BEST = 3
 # Segmented words that a task remembers.
 CACHED_WORDS = 400_000
 
+# Characters of text whose new words are segmented together.
+STRETCH = 1_000_000
+
 SPACE = "▁"        # how pieces write a space
 _LITERAL = "\ud800"     # stands for that character where the text itself holds it
 _BYTE_SCORE = -20.0     # of a byte of a character that no piece covers
@@ -42,6 +49,23 @@ _WORD = re.compile(" *[^ ]+| +$")
 Segmentation = tuple[float, tuple[int, ...]]
 
 
+class Lattice(NamedTuple):
+    """Pieces that fit into some words, ordered by the place they end at.
+
+    A word of n characters has n + 1 nodes.  ``piece`` is -1 for a character
+    that is written as bytes.
+    """
+
+    source: np.ndarray   # node a piece starts at
+    target: np.ndarray   # node it ends at
+    place: np.ndarray    # characters of the word up to its end
+    score: np.ndarray
+    piece: np.ndarray
+    char: np.ndarray     # last character, counted over all words
+    root: np.ndarray     # first node of every word
+    leaf: np.ndarray     # last node of every word
+
+
 class PieceModel:
     """Pieces of a SentencePiece model file with log probabilities.
 
@@ -61,96 +85,205 @@ class PieceModel:
             total = math.log(sum(1 / (rank + 2) for rank in range(len(plain))))
             scores = {i: -math.log(2 - s) - total for i, s in scores.items()}
         self.text = {i: model.id_to_piece(i) for i in plain}
+        self.score, self.length = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
         self.finder = ahocorasick.Automaton()
         for i in plain:
+            self.score[i], self.length[i] = scores[i], len(self.text[i])
             if SPACE not in self.text[i].lstrip(SPACE):
-                self.finder.add_word(self.text[i], (len(self.text[i]), scores[i], (i,)))
+                self.finder.add_word(self.text[i], i)
         self.finder.make_automaton()
         self.written = {i: text.replace(SPACE, " ").encode() for i, text in self.text.items()}
         self.written |= {i: bytes([value]) for value, i in enumerate(self.byte_ids)}
 
-    def _edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
-        """For every position, the pieces that end there, longest first: start, score, ids."""
-        edges: list = [[] for _ in range(len(word) + 1)]
-        for last, (length, score, ids) in self.finder.iter(word):
-            edges[last + 1].append((last + 1 - length, score, ids))
-        for end, here in enumerate(edges):
-            if end and (not here or here[-1][0] != end - 1):
-                data = word[end - 1].replace(_LITERAL, SPACE).encode()
-                here.append((end - 1, _BYTE_SCORE * len(data), tuple(self.byte_ids[b] for b in data)))
-        return edges
+    def lattice(self, words: list[str]) -> Lattice:
+        """The pieces that fit into the words, for all words at once."""
+        joined = "".join(words)
+        sizes = np.array([len(w) for w in words])
+        first = np.cumsum(sizes) - sizes
+        word = np.repeat(np.arange(len(words)), sizes)
+        found = np.fromiter(chain.from_iterable(self.finder.iter(joined)), np.int64).reshape(-1, 2)
+        last, piece = found[:, 0], found[:, 1]
+        begin = last + 1 - self.length[piece]
+        inside = begin >= first[word[last]]
+        last, piece, begin = last[inside], piece[inside], begin[inside]
+        bare = np.ones(len(joined), dtype=bool)
+        bare[last[begin == last]] = False
+        bare = np.flatnonzero(bare)  # characters without a piece of their own
+        code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)[bare]
+        width = 1 + (code > 0x7F).astype(np.int64) + (code > 0x7FF) + (code > 0xFFFF)
+        score = np.concatenate([self.score[piece], _BYTE_SCORE * width])
+        last, begin = np.concatenate([last, bare]), np.concatenate([begin, bare])
+        piece = np.concatenate([piece, np.full(len(bare), -1)])
+        place = last + 1 - first[word[last]]
+        order = np.lexsort((begin, last, place))
+        last, begin, piece = last[order], begin[order], piece[order]
+        return Lattice(begin + word[last], last + 1 + word[last], place[order], score[order], piece, last,
+                       first + np.arange(len(words)), first + sizes + np.arange(len(words)))
+
+    def piece_ids(self, piece: int, char: str) -> tuple[int, ...]:
+        """Ids that stand for a piece, or for the bytes of a character without one."""
+        return (piece,) if piece >= 0 else tuple(self.byte_ids[b] for b in char.replace(_LITERAL, SPACE).encode())
 
     def segment(self, word: str, count: int) -> list[Segmentation]:
         """The ``count`` best segmentations of a word, best first."""
-        edges = self._edges(word)
-        best = [0.0] * len(edges)
-        for end in range(1, len(edges)):
-            best[end] = max([best[start] + score for start, score, _ in edges[end]])
+        lattice = self.lattice([word])
+        best, _, _ = forward_scores(lattice)
+        best = best.tolist()
+        edges: list = [[] for _ in best]
+        for source, target, score, piece in zip(*(x.tolist() for x in (
+                lattice.source, lattice.target, lattice.score, lattice.piece))):
+            edges[target].append((source, score, self.piece_ids(piece, word[target - 1])))
         # Every open state leads to a segmentation of exactly its cost, and no two to
         # the same one, so states beyond the number still wanted can be let go.
-        states = [(-best[-1], (), len(word), 0.0)]
+        # A state holds its pieces as nested pairs; its number settles ties.
+        states: list = [(-best[-1], 0, len(word), 0.0, None)]
+        number = 0
         out: list[Segmentation] = []
         while states and len(out) < count:
-            _, ids, at, done = states.pop(0)
+            _, _, at, done, path = states.pop(0)
             if at == 0:
-                out.append((done, ids))
+                ids: list[int] = []
+                while path:
+                    more, path = path
+                    ids.extend(more)
+                out.append((done, tuple(ids)))
                 continue
             for start, score, more in edges[at]:
                 cost = -(best[start] + score + done)
-                if len(states) + len(out) < count:
-                    insort(states, (cost, more + ids, start, score + done))
-                elif cost < states[-1][0]:
+                if len(states) + len(out) >= count:
+                    if cost >= states[-1][0]:
+                        continue
                     states.pop()
-                    insort(states, (cost, more + ids, start, score + done))
+                number += 1
+                insort(states, (cost, number, start, score + done, (more, path)))
         return out
 
+    def best_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """Of every word: the best score, what the second best costs more, and the best one's 32-bit ids."""
+        lattice = self.lattice(words)
+        best, second, back = forward_scores(lattice)
+        at, open_words = lattice.leaf.copy(), np.arange(len(words))
+        paths = []
+        while len(open_words):  # one piece further back in every word
+            edge = back[at[open_words]]
+            paths.append((open_words, edge))
+            at[open_words] = lattice.source[edge]
+            open_words = open_words[at[open_words] > lattice.root[open_words]]
+        word, edge = (np.concatenate(x) for x in zip(*paths))
+        order = np.lexsort((lattice.target[edge], word))
+        word, edge = word[order], edge[order]
+        ids = lattice.piece[edge]
+        if (ids < 0).any():
+            joined = "".join(words)
+            written = [self.piece_ids(i, joined[c]) for i, c in zip(ids.tolist(), lattice.char[edge].tolist())]
+            word = np.repeat(word, [len(w) for w in written])
+            ids = np.fromiter(chain.from_iterable(written), np.int64)
+        ends = 4 * np.searchsorted(word, np.arange(len(words) + 1))
+        raw, ends = ids.astype(np.int32).tobytes(), ends.tolist()
+        return best[lattice.leaf], (best - second)[lattice.leaf], [raw[a:b] for a, b in zip(ends, ends[1:])]
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text that was encoded."""
         return b"".join(map(self.written.__getitem__, ids)).decode()[1:]
 
 
+def forward_scores(lattice: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Viterbi pass: for every node, the best and second best score up to it, and the last piece of the best.
+
+    All words advance together, a character at a time.
+    """
+    nodes = int(lattice.leaf[-1]) + 1
+    best, second = np.zeros(nodes), np.full(nodes, -np.inf)
+    back = np.full(nodes, -1)
+    if not len(lattice.target):
+        return best, second, back
+    new = np.flatnonzero(np.append(True, lattice.target[1:] != lattice.target[:-1]))
+    size = np.diff(np.append(new, len(lattice.target)))
+    steps = np.searchsorted(lattice.place[new], np.arange(1, lattice.place[-1] + 2)).tolist()
+    for a, b in zip(steps, steps[1:]):
+        low, high = new[a], new[b - 1] + size[b - 1]
+        source, score, groups = lattice.source[low:high], lattice.score[low:high], new[a:b] - low
+        target = lattice.target[new[a:b]]
+        ways = best[source] + score
+        top = np.maximum.reduceat(ways, groups)
+        equal = np.flatnonzero(ways == np.repeat(top, size[a:b]))[::-1]
+        back[lattice.target[low + equal]] = low + equal  # the longest of equally good pieces is stored last
+        best[target] = top
+        chosen = back[target] - low
+        ways[chosen] = second[source[chosen]] + score[chosen]
+        second[target] = np.maximum.reduceat(ways, groups)
+    return best, second, back
+
+
 class Encoder:
     """Encodes texts and remembers the words it met."""
 
     def __init__(self, model: PieceModel, count: int = BEST):
         self.model, self.count = model, count
-        # Per word: score and 32-bit ids of its best segmentation, what the second
-        # one costs more, and all of them as (further cost, ids).
-        self._words: dict[str, tuple[float, bytes, float, list[tuple[float, bytes]]]] = {}
-
-    def _segment(self, word: str) -> tuple[float, bytes, float, list[tuple[float, bytes]]]:
-        plain = word.replace(SPACE, _LITERAL).replace(" ", SPACE)
-        found = self.model.segment(plain, self.count)
-        best = found[0][0]
-        choices = [(best - score, array("i", ids).tobytes()) for score, ids in found]
-        return best, choices[0][1], choices[1][0] if len(choices) > 1 else math.inf, choices
+        # Per word: score and 32-bit ids of its best segmentation, and what the second one costs more.
+        self._words: dict[str, tuple[float, bytes, float]] = {}
+        # Per word, all its segmentations wanted as (further cost, ids).
+        self._choices: dict[str, list[tuple[float, bytes]]] = {}
 
-    def encode(self, text: str) -> list[tuple[float, bytes]]:
-        """The best segmentations of a text, best first: score and 32-bit ids."""
+    def learn(self, texts: Iterable[str]) -> None:
+        """Segment the new words of some texts, all at once."""
         if len(self._words) >= CACHED_WORDS:
             self._words.clear()
+            self._choices.clear()
+        new: set[str] = set()
+        for text in texts:
+            new.update(_WORD.findall(" " + text))
+        words = list(new.difference(self._words))
+        if words:
+            scores, margins, ids = self.model.best_ids([_plain(w) for w in words])
+            self._words.update(zip(words, zip(scores.tolist(), ids, margins.tolist())))
+
+    def _ways(self, word: str) -> list[tuple[float, bytes]]:
+        if word not in self._choices:
+            found = self.model.segment(_plain(word), self.count)
+            self._choices[word] = [(found[0][0] - score, array("i", ids).tobytes()) for score, ids in found]
+        return self._choices[word]
+
+    def encode(self, text: str) -> list[tuple[float, bytes]]:
+        """The best segmentations of a text whose words were learned, best first: score and 32-bit ids."""
         words = _WORD.findall(" " + text)
-        for word in set(words).difference(self._words):
-            self._words[word] = self._segment(word)
-        scores, ids, margins, choices = zip(*map(self._words.__getitem__, words))
+        scores, ids, margins = zip(*map(self._words.__getitem__, words))
         total = math.fsum(scores)
         # Only the words whose second choice costs least can differ among the best.
         margin = np.array(margins)
         loose = min(self.count - 1, len(margin))
         near = np.flatnonzero(margin <= np.partition(margin, loose - 1)[loose - 1]) if loose else []
-        places = [i for i in sorted(near, key=margins.__getitem__)[:loose] if len(choices[i]) > 1]
+        places = [i for i in sorted(near, key=margins.__getitem__)[:loose] if margins[i] < math.inf]
+        choices = [self._ways(words[i]) for i in places]
         picks = heapq.nsmallest(self.count, (
-            (sum(choices[i][c][0] for i, c in zip(places, pick)), pick)
-            for pick in product(*[range(len(choices[i])) for i in places])))
+            (sum(ways[c][0] for ways, c in zip(choices, pick)), pick)
+            for pick in product(*[range(len(ways)) for ways in choices])))
         out = []
         for cost, pick in picks:
             parts = list(ids)
-            for i, c in zip(places, pick):
-                parts[i] = choices[i][c][1]
+            for i, ways, c in zip(places, choices, pick):
+                parts[i] = ways[c][1]
             out.append((total - cost, b"".join(parts)))
         return out
 
 
+def _plain(word: str) -> str:
+    return word.replace(SPACE, _LITERAL).replace(" ", SPACE)
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[list[tuple[int | None, str]]]:
+    """Rows of a batch, about ``STRETCH`` characters at a time."""
+    rows, size = [], 0
+    for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+        rows.append((doc_id.as_py(), text.as_py() or ""))
+        size += len(rows[-1][1])
+        if size >= STRETCH:
+            yield rows
+            rows, size = [], 0
+    if rows:
+        yield rows
+
+
 def encode_best(docs: DataFrame, model_path: str, count: int = BEST, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """The ``count`` best segmentations of every text.
@@ -164,11 +297,10 @@ def encode_best(docs: DataFrame, model_path: str, count: int = BEST, id_col: str
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(PieceModel(model_path), count)
         for batch in batches:
-            for first in range(0, len(batch), 200):
-                part = batch.slice(first, 200)
-                rows = [(doc_id, rank, score, np.frombuffer(ids, np.int32), text)
-                        for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())
-                        for rank, (score, ids) in enumerate(encoder.encode(text or ""), 1)]
+            for part in _stretches(batch):
+                encoder.learn(text for _, text in part)
+                rows = [(doc_id, rank, score, np.frombuffer(ids, np.int32), text) for doc_id, text in part
+                        for rank, (score, ids) in enumerate(encoder.encode(text), 1)]
                 ends = np.cumsum([0] + [len(r[3]) for r in rows], dtype=np.int32)
                 ids = pa.array(np.concatenate([r[3] for r in rows]))
                 yield pa.RecordBatch.from_pydict({
@@ -177,7 +309,7 @@ def encode_best(docs: DataFrame, model_path: str, count: int = BEST, id_col: str
                     "score": pa.array([r[2] for r in rows], pa.float64()),
                     "ids": pa.ListArray.from_arrays(pa.array(ends), ids),
                     "ids_crc32": pa.array([zlib.crc32(r[3]) for r in rows], pa.int64()),
-                    "exact": pa.array([encoder.model.decode(r[3].tolist()) == (r[4] or "") for r in rows], pa.bool_())})
+                    "exact": pa.array([encoder.model.decode(r[3].tolist()) == r[4] for r in rows], pa.bool_())})
 
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

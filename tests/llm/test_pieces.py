@@ -11,10 +11,14 @@ def model(tokenizer_dir):
 
 
 def every_way(model, word):
-    """All segmentations of a word with their scores."""
-    edges = model._edges(word)
+    """All segmentations of a word with their scores, by trying every piece at every place."""
+    pieces = {text: (float(model.score[i]), (i,)) for i, text in model.text.items()}
     ways = [[(0.0, ())]]
-    for here in edges[1:]:
+    for end in range(1, len(word) + 1):
+        char = word[end - 1].encode()
+        here = [(start, *pieces[word[start:end]]) for start in range(end) if word[start:end] in pieces]
+        if word[end - 1] not in pieces:
+            here.append((end - 1, -20.0 * len(char), tuple(model.byte_ids[b] for b in char)))
         ways.append([(s + score, ids + more) for start, score, more in here for s, ids in ways[start]])
     return sorted(ways[-1], key=lambda w: -w[0])
 
@@ -26,9 +30,19 @@ def test_best_segmentations_of_words(model):
         assert len({ids for _, ids in found}) == len(found)
 
 
+def test_forward_pass_over_many_words(model):
+    words = [SPACE + w for w in ["the", "a", "nation", "", "x東y", "😀", "aaaaaa", "quickly"]]
+    for word, score, margin, ids in zip(words, *model.best_ids(words)):
+        (first, _), (second, _) = (every_way(model, word) + [(float("-inf"), ())])[:2]
+        assert score == pytest.approx(first) and margin == pytest.approx(first - second)
+        assert model.decode(memoryview(ids).cast("i").tolist()) == word[1:]
+
+
 def test_best_segmentations_of_a_text(model):
     scores = [round(a + b, 9) for a, _ in every_way(model, SPACE + "than") for b, _ in every_way(model, SPACE + "ion")]
-    found = Encoder(model, 5).encode("than ion")
+    encoder = Encoder(model, 5)
+    encoder.learn(["than ion"])
+    found = encoder.encode("than ion")
     assert [round(s, 9) for s, _ in found] == sorted(scores, reverse=True)[:5]
 
 
