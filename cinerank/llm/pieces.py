@@ -92,6 +92,7 @@ class PieceModel:
             if SPACE not in self.text[i].lstrip(SPACE):
                 self.finder.add_word(self.text[i], i)
         self.finder.make_automaton()
+        self._score, self._size = self.score.tolist(), self.length.tolist()
         self.written = {i: text.replace(SPACE, " ").encode() for i, text in self.text.items()}
         self.written |= {i: bytes([value]) for value, i in enumerate(self.byte_ids)}
 
@@ -111,13 +112,16 @@ class PieceModel:
         bare = np.flatnonzero(bare)  # characters without a piece of their own
         code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)[bare]
         width = 1 + (code > 0x7F).astype(np.int64) + (code > 0x7FF) + (code > 0xFFFF)
-        score = np.concatenate([self.score[piece], _BYTE_SCORE * width])
-        last, begin = np.concatenate([last, bare]), np.concatenate([begin, bare])
-        piece = np.concatenate([piece, np.full(len(bare), -1)])
+        score = self.score[piece]
+        if len(bare):
+            at = np.searchsorted(last, bare, side="right")
+            score, piece = np.insert(score, at, _BYTE_SCORE * width), np.insert(piece, at, -1)
+            last, begin = np.insert(last, at, bare), np.insert(begin, at, bare)
+        # Pieces come by their end, longest first; a stable sort by place keeps that order.
         place = last + 1 - first[word[last]]
-        order = np.lexsort((begin, last, place))
-        last, begin, piece = last[order], begin[order], piece[order]
-        return Lattice(begin + word[last], last + 1 + word[last], place[order], score[order], piece, last,
+        order = np.argsort(place.astype(np.int16) if sizes.max() < 1 << 15 else place, kind="stable")
+        last, begin = last[order], begin[order]
+        return Lattice(begin + word[last], last + 1 + word[last], place[order], score[order], piece[order], last,
                        first + np.arange(len(words)), first + sizes + np.arange(len(words)))
 
     def piece_ids(self, piece: int, char: str) -> tuple[int, ...]:
@@ -126,13 +130,16 @@ class PieceModel:
 
     def segment(self, word: str, count: int) -> list[Segmentation]:
         """The ``count`` best segmentations of a word, best first."""
-        lattice = self.lattice([word])
-        best, _, _ = forward_scores(lattice)
-        best = best.tolist()
-        edges: list = [[] for _ in best]
-        for source, target, score, piece in zip(*(x.tolist() for x in (
-                lattice.source, lattice.target, lattice.score, lattice.piece))):
-            edges[target].append((source, score, self.piece_ids(piece, word[target - 1])))
+        edges: list = [[] for _ in range(len(word) + 1)]  # by end, longest piece first: start, score, ids
+        for last, piece in self.finder.iter(word):
+            edges[last + 1].append((last + 1 - self._size[piece], self._score[piece], (piece,)))
+        best = [0.0] * len(edges)
+        for end in range(1, len(edges)):
+            here, char = edges[end], word[end - 1]
+            if not here or here[-1][0] != end - 1:
+                ids = self.piece_ids(-1, char)
+                here.append((end - 1, _BYTE_SCORE * len(ids), ids))
+            best[end] = max([best[start] + score for start, score, _ in here])
         # Every open state leads to a segmentation of exactly its cost, and no two to
         # the same one, so states beyond the number still wanted can be let go.
         # A state holds its pieces as nested pairs; its number settles ties.
@@ -173,11 +180,13 @@ class PieceModel:
         order = np.lexsort((lattice.target[edge], word))
         word, edge = word[order], edge[order]
         ids = lattice.piece[edge]
-        if (ids < 0).any():
-            joined = "".join(words)
-            written = [self.piece_ids(i, joined[c]) for i, c in zip(ids.tolist(), lattice.char[edge].tolist())]
-            word = np.repeat(word, [len(w) for w in written])
-            ids = np.fromiter(chain.from_iterable(written), np.int64)
+        bare = np.flatnonzero(ids < 0)
+        if len(bare):
+            joined, count = "".join(words), np.ones(len(ids), np.int64)
+            written = [self.piece_ids(-1, joined[c]) for c in lattice.char[edge[bare]].tolist()]
+            count[bare] = [len(w) for w in written]
+            word, ids = np.repeat(word, count), np.repeat(ids, count)
+            ids[ids < 0] = np.fromiter(chain.from_iterable(written), np.int64)
         ends = 4 * np.searchsorted(word, np.arange(len(words) + 1))
         raw, ends = ids.astype(np.int32).tobytes(), ends.tolist()
         return best[lattice.leaf], (best - second)[lattice.leaf], [raw[a:b] for a, b in zip(ends, ends[1:])]
@@ -225,18 +234,17 @@ class Encoder:
         # Per word, all its segmentations wanted as (further cost, ids).
         self._choices: dict[str, list[tuple[float, bytes]]] = {}
 
-    def learn(self, texts: Iterable[str]) -> None:
-        """Segment the new words of some texts, all at once."""
+    def encode(self, texts: Iterable[str]) -> Iterator[list[tuple[float, bytes]]]:
+        """The best segmentations of every text, best first: score and 32-bit ids."""
         if len(self._words) >= CACHED_WORDS:
             self._words.clear()
             self._choices.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(_WORD.findall(" " + text))
-        words = list(new.difference(self._words))
-        if words:
-            scores, margins, ids = self.model.best_ids([_plain(w) for w in words])
-            self._words.update(zip(words, zip(scores.tolist(), ids, margins.tolist())))
+        split = [_WORD.findall(" " + text) for text in texts]
+        new = list(set().union(*split).difference(self._words))
+        if new:
+            scores, margins, ids = self.model.best_ids([_plain(w) for w in new])
+            self._words.update(zip(new, zip(scores.tolist(), ids, margins.tolist())))
+        return map(self._combine, split)
 
     def _ways(self, word: str) -> list[tuple[float, bytes]]:
         if word not in self._choices:
@@ -244,27 +252,23 @@ class Encoder:
             self._choices[word] = [(found[0][0] - score, array("i", ids).tobytes()) for score, ids in found]
         return self._choices[word]
 
-    def encode(self, text: str) -> list[tuple[float, bytes]]:
-        """The best segmentations of a text whose words were learned, best first: score and 32-bit ids."""
-        words = _WORD.findall(" " + text)
+    def _combine(self, words: list[str]) -> list[tuple[float, bytes]]:
         scores, ids, margins = zip(*map(self._words.__getitem__, words))
         total = math.fsum(scores)
         # Only the words whose second choice costs least can differ among the best.
         margin = np.array(margins)
         loose = min(self.count - 1, len(margin))
         near = np.flatnonzero(margin <= np.partition(margin, loose - 1)[loose - 1]) if loose else []
-        places = [i for i in sorted(near, key=margins.__getitem__)[:loose] if margins[i] < math.inf]
+        places = sorted(i for i in sorted(near, key=margins.__getitem__)[:loose] if margins[i] < math.inf)
         choices = [self._ways(words[i]) for i in places]
         picks = heapq.nsmallest(self.count, (
             (sum(ways[c][0] for ways, c in zip(choices, pick)), pick)
             for pick in product(*[range(len(ways)) for ways in choices])))
-        out = []
-        for cost, pick in picks:
-            parts = list(ids)
-            for i, ways, c in zip(places, choices, pick):
-                parts[i] = ways[c][1]
-            out.append((total - cost, b"".join(parts)))
-        return out
+        # What lies between those words is the same in all of them.
+        between = [b"".join(ids[a:b]) for a, b in zip([0, *(i + 1 for i in places)], [*places, len(ids)])]
+        return [(total - cost, b"".join(
+            [between[0], *chain.from_iterable((ways[c][1], rest) for ways, c, rest in zip(choices, pick, between[1:]))]))
+            for cost, pick in picks]
 
 
 def _plain(word: str) -> str:
@@ -298,9 +302,9 @@ def encode_best(docs: DataFrame, model_path: str, count: int = BEST, id_col: str
         encoder = Encoder(PieceModel(model_path), count)
         for batch in batches:
             for part in _stretches(batch):
-                encoder.learn(text for _, text in part)
-                rows = [(doc_id, rank, score, np.frombuffer(ids, np.int32), text) for doc_id, text in part
-                        for rank, (score, ids) in enumerate(encoder.encode(text), 1)]
+                rows = [(doc_id, rank, score, np.frombuffer(ids, np.int32), text)
+                        for (doc_id, text), found in zip(part, encoder.encode(text for _, text in part))
+                        for rank, (score, ids) in enumerate(found, 1)]
                 ends = np.cumsum([0] + [len(r[3]) for r in rows], dtype=np.int32)
                 ids = pa.array(np.concatenate([r[3] for r in rows]))
                 yield pa.RecordBatch.from_pydict({

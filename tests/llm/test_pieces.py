@@ -40,9 +40,7 @@ def test_forward_pass_over_many_words(model):
 
 def test_best_segmentations_of_a_text(model):
     scores = [round(a + b, 9) for a, _ in every_way(model, SPACE + "than") for b, _ in every_way(model, SPACE + "ion")]
-    encoder = Encoder(model, 5)
-    encoder.learn(["than ion"])
-    found = encoder.encode("than ion")
+    _, found = Encoder(model, 5).encode(["ion", "than ion"])
     assert [round(s, 9) for s, _ in found] == sorted(scores, reverse=True)[:5]
 
 
