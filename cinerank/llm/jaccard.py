@@ -11,10 +11,10 @@ the size of their sets:
 
 The boundary is the largest size whose subsets cost no more than a list scan.
 
-A list may hold very many near copies.  Its members are first compared with
-one of them; most fall into one component.  Only pairs of members that are
-still in different components are then compared, so no link is missed and no
-list is expanded into all its pairs.
+A list may hold very many near copies.  Its members are first compared with a
+central one; most fall into one component.  Only pairs of members that are
+still in different components are then compared, so no link is missed.  Their
+number is that of the members outside the main component times the list.
 """
 
 from __future__ import annotations
@@ -261,10 +261,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     by_size = one_list.orderBy("size", "node")
     near = lambda other: F.coalesce(
         100 * F.least("size", other) >= PERCENT * F.greatest("size", other), F.lit(False))
+    # Text that only one copy holds takes places of common n-grams in its lists, so
+    # the copy nearest to all others is the one that shares most lists for its size.
+    shares = 100 * F.count("*").over(Window.partitionBy("node")) - (100 - PERCENT) * F.col("size")
     large = (listed.filter(F.col("key") % 2 != 0).select("key", F.col("member").alias("node")).join(sizes, "node")
+             .withColumn("shares", shares)
              .withColumns({"smaller": F.lag("size").over(by_size), "larger": F.lead("size").over(by_size)})
              .filter(near("smaller") | near("larger"))
-             .withColumn("pivot", F.min("node").over(one_list)).select("key", "node", "size", "pivot").checkpoint())
+             .withColumn("pivot", F.max_by("node", F.struct("shares", "node")).over(one_list))
+             .select("key", "node", "size", "pivot").checkpoint())
     profiles = (described.filter("node is not null").join(large.select("node").distinct(), "node", "left_semi")
                 .select("node", "size", "profile").dropDuplicates(["node"]).checkpoint())
     tried = large.filter("node != pivot").select(*_pairs("node", "pivot")).distinct()
