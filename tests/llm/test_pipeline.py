@@ -14,3 +14,14 @@ def test_stages_keep_the_columns_and_drop_copies(spark, small_dir, tokenizer_dir
     assert docs.select("text").distinct().count() == before < 190
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == before
+
+
+def test_different_texts_stay_whatever_their_ids(make_docs):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rows = [(None, "one two"), (None, "three four"), (None, "three four"), (7, "five six"), (7, "seven eight"),
+            (9, "same words"), (8, "Same words"), (None, "same words"), (3, "nine ten"), (3, "nine ten")]
+    kept = corpus_pipeline.keep_one_of_each_group(None, make_docs(rows), "")
+    assert kept.columns == make_docs(rows).columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(
+        [(None, "one two"), (None, "three four"), (7, "five six"), (7, "seven eight"),
+         (8, "Same words"), (3, "nine ten")], key=str)
