@@ -77,7 +77,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
 
     ``is_query`` is a condition on ``vec_id``.  Nearness is the cosine, in
     double precision; ties go to the smaller id, and a query is no neighbour
-    of its own id.  Rows with a null id, a null, empty or zero vector, or one
+    of its own id.  Several rows of one id are one neighbour, as near as the
+    nearest of them.  Rows with a null id, a null, empty or zero vector, or one
     with null or non-finite components take no part, nor do vectors whose size
     is not the most frequent one.  Other columns are ignored.
     """
@@ -119,17 +120,20 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, id_col: str = "
         *[F.col(c).alias(f"query_{c}") for c in ("curve", "segment", "piece", "vec_id", "vector")])
 
     def compare(left, right):
-        ids, points = right.column("vec_id").to_numpy(), _matrix(right.column("vector").combine_chunks())
-        asked, wanted = left.column("query_vec_id").to_numpy(), _matrix(left.column("query_vector").combine_chunks())
+        ids, asked = right.column("vec_id").to_numpy(), left.column("query_vec_id").to_numpy()
         out = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(ids) and len(asked):
             order = np.argsort(ids, kind="stable")
-            ids, points = ids[order], points[order]
+            points = _matrix(right.column("vector").combine_chunks())[order]
+            wanted = _matrix(left.column("query_vector").combine_chunks())
+            ids, starts = np.unique(ids[order], return_index=True)  # rows of one id are one neighbour
             points = points / np.linalg.norm(points, axis=1)[:, None]
             wanted = wanted / np.linalg.norm(wanted, axis=1)[:, None]
             for first in range(0, len(asked), BLOCK):
                 own = asked[first:first + BLOCK]
                 scores = wanted[first:first + BLOCK] @ points.T
+                if len(starts) < len(points):
+                    scores = np.maximum.reduceat(scores, starts, axis=1)
                 scores[own[:, None] == ids] = -np.inf
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                 score = np.take_along_axis(scores, best, axis=1)

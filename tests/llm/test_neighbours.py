@@ -32,3 +32,11 @@ def test_recall_and_exact_scores(spark):
         hits += len({r["vec_id"] for r in own} & set(np.argsort(-score)[:5].tolist()))
     assert len(found) == 60 and hits >= 54
     assert nearest_neighbours(df.limit(0), F.col("vec_id") >= 0).count() == 0
+
+
+def test_repeated_rows_take_one_place(spark):
+    points = np.random.default_rng(4).standard_normal((40, 8))
+    rows = [(i, p.tolist()) for i, p in enumerate(points) for _ in range(6)] + [(7, (-points[7]).tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_neighbours(df, F.col("vec_id") == 3, k=5).collect()
+    assert sorted(r["rank"] for r in found) == [1, 2, 3, 4, 5] and len({r["vec_id"] for r in found}) == 5
