@@ -57,19 +57,20 @@ def load_byte_bpe(path: str):
 
     The vocabulary writes each byte as one printable character: printable
     Latin-1 bytes stand for themselves, the others for the characters from 256 on.
+    Added tokens are found in a text before it is split, and keep their ids.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
         vocabulary = json.load(file)
-    special = {token["content"] for token in vocabulary["added_tokens"]}
+    special = {token["content"]: token["id"] for token in vocabulary["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): rank
              for token, rank in vocabulary["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=special)
 
 
 def _knapsack(price: np.ndarray, left: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +195,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id"
         for batch in batches:
             ids_out, pieces, starts, lengths, sums = [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = array("I", encoder.encode_ordinary(text.as_py() or ""))
+                ids = array("I", encoder.encode(text.as_py() or "", allowed_special="all"))
                 ids.append(end_id)
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 data = memoryview(np.frombuffer(ids, dtype=np.uint32).astype("<u4")).cast("B")

@@ -26,7 +26,7 @@ def test_pieces_tile_documents_and_sequences(make_docs, rng, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     words = "the of naïve 東京 don't  x\n\n 12345 <b> é".split(" ")
     texts = [" ".join(rng.choices(words, k=rng.choice([0, 3, 50, 900, 5000]))) for _ in range(60)]
-    texts += [None, "", texts[3], " "]
+    texts += [None, "", texts[3], " ", texts[4] + "<|endoftext|>"]
     rows = pack_documents(make_docs(enumerate(texts)), path).collect()
     reference = Tokenizer.from_file(path)
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -51,9 +51,14 @@ def test_pieces_tile_documents_and_sequences(make_docs, rng, tokenizer_dir):
         assert at <= 2048
 
 
-def test_special_token_text_is_ordinary_text(tokenizer_dir):
-    encoder = load_byte_bpe(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
-    assert len(encoder.encode_ordinary("<|endoftext|>")) > 1
+def test_added_tokens_in_a_text_keep_their_ids(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    encoder, reference = load_byte_bpe(path), Tokenizer.from_file(path)
+    assert encoder.encode("<|endoftext|>", allowed_special="all") == [50256]
+    for text in ("a <|endoftext|>\n\n b", "<|endoftext|><|endoftext|", "x<|endoftext|>  y"):  # made up
+        assert encoder.encode(text, allowed_special="all") == reference.encode(text, add_special_tokens=False).ids
 
 
 def test_empty_table(make_docs, tokenizer_dir):
