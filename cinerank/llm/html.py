@@ -2,10 +2,11 @@
 
 Markup is stripped to one line of text per block element.  Lines of page
 furniture (menus, footers, adverts, forms, comments, ...) and lines that are
-mostly links weigh nothing; every other line weighs its length.  Weights are
-summed over a sliding window of lines.  Where the sum rises over a threshold
-the text surges, where it falls to nothing it dives, and the text between a
-surge and its dive is the page's main text.
+mostly links weigh nothing; every other line weighs its length, and more in an
+element that the page marks as its article.  Weights are summed over a sliding
+window of lines.  Where the sum rises over a threshold the text surges, where
+it falls to nothing or a marked element begins or ends it dives, and the text
+between a surge and its dive is the page's main text.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from cinerank.session import ship_package
 
 # Lines in a window, and the text length at which a window counts as a surge.
-# A page that marks its article needs no threshold: other lines weigh nothing.
+# The mark of an article weighs as much as a surge, so that short articles stay;
+# text outside of it has to surge by its own length.
 WINDOW = 3
 SURGE = 86
 
@@ -146,15 +148,18 @@ def page_lines(page: str) -> list[Line]:
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
     """Main text of a page: its blocks joined by line feeds, or an empty text."""
     lines = page_lines(page or "")
-    marked = any(line.in_article and not line.furniture for line in lines)
-    weights = [0 if line.furniture or (marked and not line.in_article)
-               or (not marked and line.linked >= LINK_SHARE * len(line.text)) else len(line.text)
-               for line in lines]
-    sums = [sum(weights[i:i + window]) for i in range(len(weights))]
-    least = 1 if marked or max(sums, default=0) < surge else surge
-    kept, inside = [], False
+    weights = [0 if line.furniture or (not line.in_article and line.linked >= LINK_SHARE * len(line.text))
+               else len(line.text) + surge * line.in_article for line in lines]
+    sums, end = [0] * len(lines), len(lines)
+    for i in reversed(range(len(lines))):
+        if i + 1 < len(lines) and lines[i].in_article != lines[i + 1].in_article:
+            end = i + 1  # windows stay on one side of a mark
+        sums[i] = sum(weights[i:min(i + window, end)])
+    least = surge if max(sums, default=0) >= surge else 1
+    kept, inside, marked = [], False, False
     for line, weight, total in zip(lines, weights, sums):
-        inside = total > 0 and (inside or total >= least)
+        inside = total > 0 and ((inside and line.in_article == marked) or total >= least)
+        marked = line.in_article
         if inside and weight:
             kept.append(line.text)
     return "\n".join(kept)

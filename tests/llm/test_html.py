@@ -19,6 +19,14 @@ def test_unmarked_page_uses_the_surge_of_text():
     assert main_text(page).split("\n") == [long.strip(), long.strip(), "The end."]
 
 
+def test_body_beside_a_marked_teaser_stays():
+    body = "Plain words of the story go on and on. " * 4
+    page = (f"<article><p>Read this too</p></article><div>Filed under news</div><nav>Home</nav>"
+            f"<div class=menu>x</div><footer>y</footer><form>z</form><div>{body}</div><div>The end.</div>")
+    assert main_text(page).split("\n") == ["Read this too", body.strip(), "The end."]
+    assert main_text("<article><p>Short.</p></article><div>Filed under news</div>") == "Short."
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
     assert main_text("just text") == "just text"
