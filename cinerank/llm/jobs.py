@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.llm import (fingerprints, html, jaccard, licenses, neighbours, packing, phrases, pieces,
+from cinerank.llm import (filter_audit, fingerprints, html, jaccard, licenses, neighbours, packing, phrases, pieces,
                           quality, suffixes)
 from cinerank.sources.tables import table_path
 
@@ -72,3 +72,8 @@ def best_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Three best segmentations of every document of ``documents``, without the ids themselves."""
     found = pieces.encode_best(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return found.select("doc_id", "rank", "score", F.size("ids").alias("n_pieces"), "ids_crc32", "exact")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from ``documents`` in every order, by language."""
+    return filter_audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
