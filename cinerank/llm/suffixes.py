@@ -7,8 +7,8 @@ Sorting the suffix of every byte would move a hundred times the text.  Instead
 each 100-byte window picks an anchor within itself, by content alone: equal
 windows pick the same place.  Consecutive windows with one anchor form a run,
 so one entry stands for about thirty suffixes.  Entries are range-partitioned
-by the bytes their anchor leads with, using splitters that Spark samples, and
-sorted, so equal ones lie side by side:
+by the bytes their anchor leads with, using splitters from a sample of the
+documents, and sorted, so equal ones lie side by side:
 
 * Runs with equal text repeat as a whole; all but the earliest are removed.
 * Runs that share an anchor but differ further out overlap in part.  Their
@@ -31,13 +31,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinerank.llm.arrays import SLICE_BYTES, RollingHash, text_slices
+from cinerank.llm.arrays import SLICE_BYTES, RollingHash, mix, text_slices
 from cinerank.session import checkpoint_dir, ship_package
+from cinerank.sources.files import write_stage
 
 # Length of the strings whose repeats are removed, and of the anchors in them.
 LENGTH = 100
 ANCHOR = 40
 
+# Text bytes whose runs are found at a time.
+BLOCK_BYTES = 256 << 10
+
+# Documents that the splitters are sampled from, for each range of suffixes.
+SAMPLED_DOCS = 20
+
 # Run texts that a bucket sorts at a time.
 BUCKET_RUNS = 20_000
 
@@ -91,8 +98,26 @@ def find_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, ancho
                 rolling.of(start, start + count + length - 1).view(np.int64))
 
 
+def _text_runs(data: np.ndarray, offsets: np.ndarray) -> Runs:
+    """Runs of texts of any length, found block by block.
+
+    A run that a block cuts short is left to the next one, which starts with it.
+    """
+    parts, begin = [Runs(*[np.zeros(0, dtype=np.int64)] * 5)], 0
+    while begin < len(data):
+        end = min(begin + BLOCK_BYTES, len(data))
+        runs = find_runs(data[begin:end], np.clip(offsets - begin, 0, end - begin))
+        after = end if end == len(data) else end - LENGTH + 1
+        if end < len(data) and len(runs.start) and begin + runs.start[-1] + runs.count[-1] == after:
+            after = begin + int(runs.start[-1])
+            runs = Runs(*[values[:-1] for values in runs])
+        parts.append(runs._replace(start=runs.start + begin))
+        begin = after
+    return Runs(*map(np.concatenate, zip(*parts)))
+
+
 def _slice_runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Runs, np.ndarray, np.ndarray]]:
-    """For each stretch of text: its bytes, runs, and their document and place.
+    """For each slice of texts: its bytes, runs, and their document and place.
 
     A place holds the first byte, a checksum that tells apart texts under one
     id, and the number of windows; places of one document sort by first byte.
@@ -101,40 +126,70 @@ def _slice_runs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Runs, np.nd
     for piece in text_slices(batch.column("text")):
         sums = np.array([zlib.crc32(piece.data[a:b]) & 0x1FFFFFF
                          for a, b in zip(piece.offsets, piece.offsets[1:])], dtype=np.int64)
-        for begin in range(0, max(len(piece.data), 1), SLICE_BYTES):  # more than once for a very long text
-            data = piece.data[begin:begin + SLICE_BYTES + LENGTH - 1]
-            runs = find_runs(data, np.clip(piece.offsets - begin, 0, len(data)))
-            first = runs.start + begin - piece.offsets[runs.row]
-            yield data, runs, ids[piece.first_row + runs.row], (first << 32) | (sums[runs.row] << 7) | runs.count
+        runs = _text_runs(piece.data, piece.offsets)
+        first = runs.start - piece.offsets[runs.row]
+        yield piece.data, runs, ids[piece.first_row + runs.row], (first << 32) | (sums[runs.row] << 7) | runs.count
+
+
+def sample_splitters(docs: DataFrame, ranges: int) -> np.ndarray:
+    """Anchors that cut the suffixes into about equal ranges, from a sample of the documents."""
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, runs, _, _ in _slice_runs(batch):
+                yield pa.RecordBatch.from_pydict({"anchor": pa.array(runs.anchor)})
+
+    share = min(1.0, SAMPLED_DOCS * ranges / max(docs.count(), 1))
+    cuts = [i / ranges for i in range(1, ranges)] or [0.5]
+    found = (docs.sample(share, seed=1).mapInArrow(anchors, "anchor long")
+             .agg(F.percentile_approx("anchor", cuts, 20 * ranges)).first()[0])
+    return np.unique(np.array(found or [], dtype=np.int64))[:ranges - 1]
 
 
 def _first_byte(place):
     return F.shiftright(place, 32)
 
 
-def find_entries(docs: DataFrame) -> DataFrame:
-    """A row for every run: anchor, text, doc_id, place.
+def find_entries(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
+    """A row for every run: bucket, anchor, text, doc_id, place.
 
-    Of equal runs in a slice only the earliest stays open.  The others have a
-    text of 0 and an arbitrary anchor that spreads them.
+    Of equal runs in a slice only the earliest stays open.  The others are
+    settled: neighbouring ones share a row with a text of 0, an arbitrary bucket
+    that spreads them, and the number of windows in the anchor's lower half.
     """
+    buckets = len(splitters) + 1
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, runs, ids, place in _slice_runs(batch):
                 order = np.lexsort((place, ids, runs.text))
-                text, ids, place = runs.text[order], ids[order], place[order]
-                same = np.append(False, text[1:] == text[:-1])
+                text = runs.text[order]
+                same = np.append(False, text[1:] == text[:-1])[:len(text)]
                 group = np.flatnonzero(~same)[np.cumsum(~same) - 1] if len(same) else np.zeros(0, np.int64)
-                done = same & ((ids != ids[group]) | (place != place[group]))
+                done = np.zeros(len(text), dtype=bool)
+                done[order] = same & ((ids[order] != ids[order][group]) | (place[order] != place[order][group]))
+
+                settled = np.flatnonzero(done)
+                start, end = runs.start[settled], runs.start[settled] + runs.count[settled]
+                apart = np.append(True, (start[1:] != end[:-1]) | (np.diff(runs.row[settled]) > 0))[:len(settled)]
+                first = np.flatnonzero(apart)
+                windows = np.add.reduceat(end - start, first) if len(first) else first
+                merged = settled[first]
+                spread = mix(place[merged].view(np.uint64)) >> np.uint64(32)
+                open_runs = ~done
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": pa.array(np.where(done, text ^ (place * 0x5851F42D4C957F2D), runs.anchor[order])),
-                    "text": pa.array(np.where(done, 0, text)), "doc_id": pa.array(ids), "place": pa.array(place)})
+                    "bucket": pa.array(np.append(np.searchsorted(splitters, runs.anchor[open_runs], side="right"),
+                                                 (spread % np.uint64(buckets)).astype(np.int64)).astype(np.int32)),
+                    "anchor": pa.array(np.append(runs.anchor[open_runs],
+                                                 (spread.astype(np.int64) << 32) | windows)),
+                    "text": pa.array(np.append(runs.text[open_runs], np.zeros(len(merged), dtype=np.int64))),
+                    "doc_id": pa.array(np.append(ids[open_runs], ids[merged])),
+                    "place": pa.array(np.append(place[open_runs], place[merged]))})
 
-    return docs.mapInArrow(entries, "anchor long, text long, doc_id long, place long")
+    return docs.mapInArrow(entries, "bucket int, anchor long, text long, doc_id long, place long")
 
 
-def _run_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Texts of (at least) the wanted runs: anchor, doc_id, place, run.
+def _run_texts(docs: DataFrame, wanted: DataFrame, splitters: np.ndarray) -> DataFrame:
+    """Texts of (at least) the wanted runs: bucket, anchor, doc_id, place, run.
 
     Wanted runs are marked in a bitmap of fixed size that goes to the documents.
     """
@@ -156,12 +211,13 @@ def _run_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 order = order[np.append(True, text[1:] != text[:-1])[:len(order)]]  # the earliest of equal ones
                 raw = data.tobytes()
                 yield pa.RecordBatch.from_pydict({
+                    "bucket": pa.array(np.searchsorted(splitters, runs.anchor[order], side="right").astype(np.int32)),
                     "anchor": pa.array(runs.anchor[order]), "doc_id": pa.array(ids[order]),
                     "place": pa.array(place[order]),
                     "run": pa.array([raw[s:s + c + LENGTH - 1] for s, c in
                                      zip(runs.start[order].tolist(), runs.count[order].tolist())], pa.binary())})
 
-    return docs.mapInArrow(texts, "anchor long, doc_id long, place long, run binary")
+    return docs.mapInArrow(texts, "bucket int, anchor long, doc_id long, place long, run binary")
 
 
 def multikey_quicksort(data: np.ndarray, start: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
@@ -246,20 +302,26 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
                        F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     whole_docs, docs = docs, docs.drop("carried")
-    same_text = Window.partitionBy("anchor", "text").orderBy("doc_id", _first_byte(F.col("place")))
-    same_anchor = Window.partitionBy("anchor")
-    compared = (find_entries(docs).repartitionByRange("anchor")
-                .withColumn("nth", F.rank().over(same_text))
-                .withColumn("several", F.min("text").over(same_anchor) != F.max("text").over(same_anchor))
-                .filter("text = 0 or nth > 1 or several")
-                .select("text", "doc_id", "place", ((F.col("text") == 0) | (F.col("nth") > 1)).alias("whole"))
-                .checkpoint())
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splitters = sample_splitters(docs, ranges)
+    same_text = Window.partitionBy("bucket", "anchor", "text").orderBy("doc_id", _first_byte(F.col("place")))
+    same_anchor = Window.partitionBy("bucket", "anchor")
+    windows = F.when(F.col("text") == 0, F.col("anchor").bitwiseAND(0xFFFFFFFF)).otherwise(F.col("place").bitwiseAND(0x7F))
+    compared = write_stage(
+        find_entries(docs, splitters).repartitionById(ranges, "bucket")
+        .withColumn("nth", F.rank().over(same_text))
+        .withColumn("several", F.min("text").over(same_anchor) != F.max("text").over(same_anchor))
+        .filter("text = 0 or nth > 1 or several")
+        .select("text", "doc_id", "place", windows.alias("windows"),
+                ((F.col("text") == 0) | (F.col("nth") > 1)).alias("whole")), "compared-runs")
     open_runs = compared.filter("not whole").select("text")
-    parts = _compare_windows(_run_texts(docs, open_runs).repartitionByRange("anchor").sortWithinPartitions("anchor"))
-    places = compared.filter("whole").select("doc_id", "place").unionByName(parts)
+    parts = _compare_windows(_run_texts(docs, open_runs, splitters)
+                             .repartitionById(ranges, "bucket").sortWithinPartitions("anchor"))
+    places = (compared.filter("whole").select("doc_id", "place", "windows")
+              .unionByName(parts.withColumn("windows", F.lit(1).cast("long"))))
     tag = F.shiftright("place", 7).bitwiseAND(0x1FFFFFF)
-    spans = (places.groupBy("doc_id", tag.alias("tag"))
-             .agg(F.collect_set("place").alias("places")))
+    span = F.shiftleft(_first_byte(F.col("place")), 32).bitwiseOR(F.col("windows"))
+    spans = places.groupBy("doc_id", tag.alias("tag")).agg(F.collect_set(span).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,7 +332,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
                 if places.is_valid:
                     place = places.values.to_numpy()
                     np.add.at(change, place >> 32, 1)
-                    np.add.at(change, (place >> 32) + (place & 0x7F) + LENGTH - 1, -1)
+                    np.add.at(change, (place >> 32) + (place & 0xFFFFFFFF) + LENGTH - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 sizes.append(len(data))
                 removed.append(int(gone.sum()))
