@@ -39,6 +39,14 @@ def build_session(master: str | None = None, app_name: str = "cinerank",
     return builder.getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects that name a key twice parse; the last value wins.
+
+    Such objects are valid JSON, but Spark rejects them by default.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -21,21 +21,33 @@ TSV_NULL = "\\N"
 
 
 def scan_tsv(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
-    """Read a (gzipped) tab-separated dump with a header row.
+    """Read a (gzipped) tab-separated dump with a header row in every file.
 
-    ``\\N`` is null and quotes are ordinary characters, so a title may start
-    with an unmatched quote.  Columns are selected and cast **by header
-    name**, since a dump may carry more columns than the ones used.
+    ``\\N`` and empty fields are null, and quotes are ordinary characters, so a
+    title may start with an unmatched quote.  Columns are selected and cast
+    **by header name**, since a dump may carry more columns than the ones
+    used.  A value that does not fit its type is null, as are the fields that
+    a short line lacks.
     """
     raw = (spark.read.option("sep", "\t").option("header", True)
            .option("nullValue", TSV_NULL).option("quote", "")
-           .option("inferSchema", False).option("mode", "FAILFAST").csv(path))
-    return raw.select([F.col(name).cast(dtype).alias(name) for name, dtype in columns.items()])
+           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
+    return raw.select([F.col(name).try_cast(dtype).alias(name) for name, dtype in columns.items()])
 
 
-def scan_ndjson(spark: SparkSession, path: str, schema: str = "imdb_id STRING, raw STRING") -> DataFrame:
-    """Read JSON lines with a declared schema (no inference pass)."""
-    return spark.read.schema(schema).json(path)
+def scan_ndjson(spark: SparkSession, path: str, schema: str = "imdb_id STRING, raw STRING",
+                unreadable: str | None = None) -> DataFrame:
+    """Read JSON lines with a declared schema (no inference pass).
+
+    A nested value read as a string keeps the text it has in the file.  With
+    ``unreadable``, a column of that name holds every line that is no JSON
+    object of this schema, and is null elsewhere.
+    """
+    reader = spark.read
+    if unreadable:
+        schema = f"{schema}, {unreadable} STRING"
+        reader = reader.option("columnNameOfCorruptRecord", unreadable)
+    return reader.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

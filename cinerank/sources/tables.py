@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinerank.session import accept_repeated_keys
+
 SCHEMAS: dict[str, str] = {
     # Title dump: one row per title.
     "title_basics": (
@@ -45,6 +47,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
+    accept_repeated_keys(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
