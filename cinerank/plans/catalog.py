@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators import catalog as cat_ops
 from cinerank.operators import checkpoint as ck_ops
 from cinerank.operators import records as rec_ops
-from cinerank.sources.files import path_exists, write_ids, write_stage
+from cinerank.sources.files import path_exists, stored_stage, write_ids, write_stage
 from cinerank.sources.tables import SCHEMAS, Tables, table_path
 
 
@@ -22,6 +22,11 @@ def enriched_table(spark: SparkSession, root: str) -> DataFrame:
     return rec_ops.enrich_catalog(catalog_table(spark, root), Tables(spark, root).fetch_records)
 
 
+def stored_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched catalog of ``root``, stored once for all jobs that read it several times."""
+    return stored_stage(spark, root, "enriched", lambda: enriched_table(spark, root))
+
+
 def checkpoint_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines of the fetch checkpoint; without a checkpoint nothing is done yet."""
     if path_exists(spark, table_path(root, "processed_ids")):

@@ -12,8 +12,8 @@ from cinerank.operators import labels as lab
 from cinerank.operators import querygen
 from cinerank.operators import records as rec_ops
 from cinerank.operators import vectors as vec
-from cinerank.plans.catalog import catalog_table, enriched_table
-from cinerank.sources.files import write_stage
+from cinerank.plans.catalog import catalog_table, enriched_table, stored_enriched
+from cinerank.sources.files import input_stage, latest_stage, stored_stage, write_stage
 from cinerank.sources.tables import Tables
 
 K_CANDIDATES = 100
@@ -64,6 +64,11 @@ def _queries(enriched: DataFrame) -> DataFrame:
     return querygen.synthetic_queries(_top_genres(enriched), fe.distinct_decades(enriched))
 
 
+def stored_queries(spark: SparkSession, root: str) -> DataFrame:
+    """The synthetic queries of ``root``, stored once."""
+    return stored_stage(spark, root, "queries", lambda: _queries(stored_enriched(spark, root)))
+
+
 def synthetic_queries(spark: SparkSession, root: str) -> DataFrame:
     """Templated search queries with stable ids."""
     return _queries(enriched_table(spark, root))
@@ -93,9 +98,9 @@ def normalize_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def cosine_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every synthetic query against every usable movie vector."""
-    enriched = enriched_table(spark, root)
+    enriched = stored_enriched(spark, root)
     return cand_ops.synthetic_cosine_scores(
-        _queries(enriched), Tables(spark, root).query_vectors, enriched, vector_table(spark, root))
+        stored_queries(spark, root), Tables(spark, root).query_vectors, enriched, vector_table(spark, root))
 
 
 def _candidates(spark: SparkSession, root: str, enriched: DataFrame, queries: DataFrame,
@@ -106,8 +111,8 @@ def _candidates(spark: SparkSession, root: str, enriched: DataFrame, queries: Da
 
 def retrieve_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Exact top-100 movies per synthetic query, stored as the candidates table."""
-    enriched = enriched_table(spark, root)
-    cands = _candidates(spark, root, enriched, _queries(enriched), vector_table(spark, root))
+    cands = _candidates(spark, root, stored_enriched(spark, root), stored_queries(spark, root),
+                        vector_table(spark, root))
     return write_stage(cands, "candidates")
 
 
@@ -124,8 +129,7 @@ def approx_retrieve_candidates(spark: SparkSession, root: str) -> DataFrame:
     returned similarity is exact, and a neighbour is missed only when it
     sits in a list the query did not probe.
     """
-    enriched = enriched_table(spark, root)
-    queries = _queries(enriched)
+    enriched, queries = stored_enriched(spark, root), stored_queries(spark, root)
     index = ann.build_ivf(cand_ops.usable_movies(enriched, vector_table(spark, root)))
     qv = cand_ops.query_vectors_for(queries, Tables(spark, root).query_vectors)
     return cand_ops.attach_features(ann.ivf_top_k(qv, index, K_CANDIDATES), queries, enriched)
@@ -133,8 +137,7 @@ def approx_retrieve_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def relevance_labels(spark: SparkSession, root: str) -> DataFrame:
     """Relevance score and grade of every retrieved candidate."""
-    enriched = enriched_table(spark, root)
-    queries = _queries(enriched)
+    enriched, queries = stored_enriched(spark, root), stored_queries(spark, root)
     cands = _candidates(spark, root, enriched, queries, vector_table(spark, root))
     return _labelled(cands, queries).select("query_id", "imdb_id", "rel_score", "label")
 
@@ -142,38 +145,28 @@ def relevance_labels(spark: SparkSession, root: str) -> DataFrame:
 def build_ltr_dataset(spark: SparkSession, root: str) -> DataFrame:
     """The whole labelling chain, storing each stage table on the way.
 
-    Catalog, enriched catalog, vector collection and candidates are
+    Catalog, enriched catalog, vector collection, queries and candidates are
     written and read back, so each later stage starts from stored data.
     """
     t = Tables(spark, root)
+    stage = lambda df, name: write_stage(df, input_stage(spark, root, name))
     catalog = write_stage(catalog_table(spark, root), "catalog")
-    enriched = write_stage(rec_ops.enrich_catalog(catalog, t.fetch_records), "enriched")
+    enriched = stage(rec_ops.enrich_catalog(catalog, t.fetch_records), "enriched")
     vectors = write_stage(vec.build_vector_table(t.movie_vectors), "vectors")
-    queries = write_stage(_queries(enriched), "queries")
+    queries = stage(_queries(enriched), "queries")
     cands = write_stage(_candidates(spark, root, enriched, queries, vectors), "candidates")
-    return write_stage(_labelled(cands, queries), "ltr")
+    return stage(_labelled(cands, queries), "ltr")
 
 
 def ltr_table(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled table, computed and stored once per session and folder."""
-    key = f"_cinerank_ltr::{root}"
-    cache = _session_cache(spark)
-    if key not in cache:
-        cache[key] = build_ltr_dataset(spark, root)
-    return cache[key]
-
-
-_CACHES: dict = {}
-
-
-def _session_cache(spark: SparkSession) -> dict:
-    sid = id(spark._jsparkSession)
-    return _CACHES.setdefault(sid, {})
+    """The labelled table of ``root`` as stored, or built if it is missing or the input has changed."""
+    found = latest_stage(spark, input_stage(spark, root, "ltr"))
+    return spark.read.parquet(found) if found else build_ltr_dataset(spark, root)
 
 
 def candidate_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How often each usable movie is retrieved, how it is graded and its best sim."""
-    enriched = enriched_table(spark, root)
+    enriched = stored_enriched(spark, root)
     usable = vector_table(spark, root).join(enriched.select("imdb_id"), "imdb_id", "left_semi")
     ltr = ltr_table(spark, root)
     per_movie = ltr.groupBy("imdb_id").agg(

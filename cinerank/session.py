@@ -75,15 +75,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Folder that holds the stage tables this session writes.
+    """Folder that holds the stage tables, which later sessions read again.
 
     ``cinerank.warehouse.dir`` names it explicitly; otherwise it is a
-    ``warehouse`` folder beside the checkpoints.
+    ``warehouse`` folder in ``spark.checkpoint.dir``, or beside the checkpoints
+    of a session that was given their folder in another way.
     """
     explicit = spark.conf.get("cinerank.warehouse.dir", None)
     if explicit:
         return explicit.rstrip("/")
-    return f"{checkpoint_dir(spark).rstrip('/')}/warehouse"
+    folder = checkpoint_dir(spark)
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or folder).rstrip('/')}/warehouse"
 
 
 def new_run_id() -> str:

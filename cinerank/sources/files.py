@@ -9,11 +9,14 @@ which readers skip because it lacks a ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
+import hashlib
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank import __version__
 from cinerank.functions.text import strip_ws
 from cinerank.session import new_run_id, work_dir
 
@@ -117,3 +120,27 @@ def latest_stage(spark: SparkSession, name: str) -> str | None:
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{run}/_SUCCESS")):
             return run
     return None
+
+
+def input_stage(spark: SparkSession, folder: str, name: str) -> str:
+    """Name of the stage table ``name`` made from the tables in ``folder`` as they are now.
+
+    It changes with the number, size and age of the input files, and with the
+    version of this package, so a stored table is never taken for newer input.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(conf)
+    stamp = [__version__, fs.makeQualified(path).toString()]
+    for entry in sorted(fs.listStatus(path), key=lambda e: e.getPath().getName()):
+        held = fs.getContentSummary(entry.getPath())
+        newest = fs.getFileStatus(fs.resolvePath(entry.getPath())).getModificationTime()
+        stamp += [entry.getPath().getName(), str(held.getLength()), str(held.getFileCount()), str(newest)]
+    return f"{name}/input={hashlib.sha256(chr(10).join(stamp).encode()).hexdigest()[:16]}"
+
+
+def stored_stage(spark: SparkSession, folder: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stage table ``name`` of a folder of tables: the newest complete run, or else a new one."""
+    stage = input_stage(spark, folder, name)
+    found = latest_stage(spark, stage)
+    return spark.read.parquet(found) if found else write_stage(build(), stage)
