@@ -1,166 +1,228 @@
-"""Approximate cosine top-k with an inverted-file (IVF) index.
-
-The index partitions the unit movie vectors into ``n_lists`` lists with
-Spark ML's k-means, and files each movie under its two nearest lists.  On unit vectors squared Euclidean distance orders
-like cosine distance, and it also accepts the zero vectors that a
-collection may hold (their cosine with anything is 0).  A query probes its nearest lists,
-in order, until they hold at least ``min_candidates`` movies, and is
-scored exactly against the movies of those lists only.  Scoring streams
-the movie table once per block of queries: inside ``mapInArrow`` each
-Arrow batch is split by list and multiplied only by the queries probing
-that list, so the work falls from ``queries x movies`` to about
-``queries x min_candidates``.  A local top-k per partition and a window
-on the query key finish the search as in exact retrieval; ties break by
-``imdb_id``.  The returned similarities are exact for the returned pairs;
-only a near neighbour in an unprobed list can be missed.
-
-Only the centroids (``n_lists x dim``, about the square root of the collection) and one query block at a
-time reach the driver, and both are broadcast with a known bound.
+"""Approximate cosine search with an inverted-file (IVF) index that is stored once.
+
+Spark ML's k-means puts every movie into one of about sqrt(n) lists; on unit
+vectors squared Euclidean distance orders like cosine distance.  The stored
+table is partitioned by list, so a search reads only the lists it probes.
+
+A query probes its nearest lists, in order, until they hold enough movies, and
+is scored exactly against those.  Ties break by ``imdb_id``.  Returned
+similarities are exact; only a near neighbour in an unprobed list can be missed.
+
+``similar_pairs`` makes every movie a query.  Movies go to the lists they
+probe, and large lists are cut into blocks of bounded size, so that no task
+holds more than one block however the vectors are spread.
+
+Only the centroids and list sizes (about sqrt(n) rows) and one block of queries
+at a time reach the driver.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.vectors import EPS
-from cinerank.operators.retrieval import (DEFAULT_BLOCK_ROWS, _finish_top_k, _key_arrow_type,
-                                          _local_top_k, _prepare, _query_blocks, _unit_rows)
-from cinerank.session import ship_package
+from cinerank.operators.retrieval import (DEFAULT_BLOCK_ROWS, _finish_top_k, _key_arrow_type, _local_top_k,
+                                          _movie_matrix, _prepare, _query_blocks, _unit_rows)
+from cinerank.session import checkpoint_dir, ship_package
+from cinerank.sources.files import latest_stage, stage_path, write_stage
+
+# Movies, and queries, that one block of a list holds.
+BLOCK_ROWS = 4096
 
 
 class IvfIndex:
-    """Centroids, list sizes and the movie table tagged with its lists."""
+    """Centroids, list sizes and the movie table: ``list``, ``imdb_id``, ``embedding``."""
 
     def __init__(self, centroids: np.ndarray, sizes: np.ndarray, movies: DataFrame):
         self.centroids = centroids
         self.sizes = sizes
-        self.movies = movies  # imdb_id, embedding, lists (array<int>, nearest first)
-
-
-def _assign_fn(centroids_bc, n_assign: int, dim: int, eps: float):
-    def assign(batches):
-        cents = centroids_bc.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            flat = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
-            mu = _unit_rows(flat.astype(np.float64).reshape(batch.num_rows, dim), eps)
-            near = np.argsort(-(mu @ cents.T), axis=1, kind="stable")[:, :n_assign].astype(np.int32)
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(near.reshape(-1), pa.int32()), n_assign)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("imdb_id"), batch.column("embedding"), lists.cast(pa.list_(pa.int32()))],
-                names=["imdb_id", "embedding", "lists"])
-    return assign
-
-
-def build_ivf(movies: DataFrame, dim: int = 384, n_lists: int | None = None, n_assign: int = 2,
-              seed: int = 0, max_iter: int = 10, eps: float = EPS) -> IvfIndex:
-    """Cluster unit movie vectors into lists (default about sqrt(movies)).
-
-    Each movie joins its ``n_assign`` nearest lists, so a movie near a list
-    boundary is found from either side; it stays one row, so a query
-    probing several of its lists still scores it once.
-    """
-    # Stored once: k-means passes over its input many times, and later the
-    # list assignment reads the same rows.
+        self.movies = movies
+
+    def save(self, stage: str) -> "IvfIndex":
+        """Store the index as stage tables, and return it as stored."""
+        spark = self.movies.sparkSession
+        (self.movies.repartition("list").write.partitionBy("list").parquet(stage_path(spark, f"{stage}/lists")))
+        rows = [(i, c.tolist(), int(n)) for i, (c, n) in enumerate(zip(self.centroids, self.sizes))]
+        write_stage(spark.createDataFrame(rows, "list int, centroid array<double>, size long"), f"{stage}/centroids")
+        return load_ivf(spark, stage)
+
+
+def load_ivf(spark: SparkSession, stage: str) -> IvfIndex | None:
+    """The index stored under a stage name, if it is complete."""
+    centroids, lists = (latest_stage(spark, f"{stage}/{part}") for part in ("centroids", "lists"))
+    if not (centroids and lists):
+        return None
+    rows = spark.read.parquet(centroids).orderBy("list").collect()
+    movies = spark.read.schema("imdb_id string, embedding array<float>, list int").parquet(lists)
+    return IvfIndex(np.array([r["centroid"] for r in rows]), np.array([r["size"] for r in rows]), movies)
+
+
+def build_ivf(movies: DataFrame, dim: int = 384, n_lists: int | None = None, seed: int = 0, max_iter: int = 10,
+              eps: float = EPS) -> IvfIndex:
+    """Cluster unit movie vectors into lists, about sqrt(movies) by default."""
+    checkpoint_dir(movies.sparkSession)
+    ship_package(movies.sparkSession)
+    # Stored once: k-means passes over its input many times.
     m = movies.filter(F.size("embedding") == dim).select("imdb_id", "embedding").checkpoint()
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0).cast("double"),
                               lambda acc, x: acc + x.cast("double") * x.cast("double")))
     unit = F.transform("embedding", lambda x: x.cast("double") / (norm + F.lit(eps)))
-    n = m.count()
-    if n_lists is None:
-        n_lists = max(1, round(math.sqrt(n)))
+    n_lists = n_lists or max(1, round(math.sqrt(m.count())))
     feats = m.select(array_to_vector(unit).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
     km = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="_v").fit(feats)
     feats.unpersist()
     centroids = _unit_rows(np.asarray(km.clusterCenters(), dtype=np.float64), eps)
-    n_assign = max(1, min(n_assign, len(centroids)))
-    ship_package(m.sparkSession)
-    bc = m.sparkSession.sparkContext.broadcast(centroids)
-    tagged = m.mapInArrow(_assign_fn(bc, n_assign, dim, eps),
-                          "imdb_id string, embedding array<float>, lists array<int>").checkpoint()
+    shared = m.sparkSession.sparkContext.broadcast(centroids)
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, vectors = _movie_matrix(batch, dim)
+            nearest = (_unit_rows(vectors, eps) @ shared.value.T).argmax(axis=1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("imdb_id"), batch.column("embedding"), pa.array(nearest)],
+                                             names=["imdb_id", "embedding", "list"])
+
+    tagged = m.mapInArrow(assign, "imdb_id string, embedding array<float>, list int").checkpoint()
     sizes = np.zeros(len(centroids), dtype=np.int64)
-    for r in tagged.select(F.explode("lists").alias("l")).groupBy("l").count().collect():
-        sizes[r["l"]] = r["count"]
+    for r in tagged.groupBy("list").count().collect():
+        sizes[r["list"]] = r["count"]
     return IvfIndex(centroids, sizes, tagged)
 
 
-def _probes(qunit: np.ndarray, index: IvfIndex, min_candidates: int, min_probe: int) -> np.ndarray:
-    """Boolean (queries x lists) matrix of the lists each query scans."""
-    order = np.argsort(-(qunit @ index.centroids.T), axis=1, kind="stable")
-    covered = np.cumsum(index.sizes[order], axis=1)
-    # Probe lists up to and including the first one reaching the target.
-    n_probe = np.maximum(np.argmax(covered >= min_candidates, axis=1) + 1, min_probe)
-    n_probe = np.where(covered[:, -1] < min_candidates, order.shape[1], n_probe)
+def _probes(unit: np.ndarray, centroids: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """Boolean (queries x lists): each query's nearest lists, up to the one that completes ``least`` movies."""
+    order = np.argsort(-(unit @ centroids.T), axis=1, kind="stable")
+    before = np.cumsum(sizes[order], axis=1) - sizes[order]
     mask = np.zeros(order.shape, dtype=bool)
-    rank = np.arange(order.shape[1])[None, :]
-    np.put_along_axis(mask, order, rank < n_probe[:, None], axis=1)
+    np.put_along_axis(mask, order, before < least, axis=1)
     return mask
 
 
 def ivf_top_k(queries: DataFrame, index: IvfIndex, k: int, key: str = "query_id",
-              dim: int = 384, min_candidates: int | None = None, min_probe: int = 2,
+              dim: int = 384, min_candidates: int | None = None,
               eps: float = EPS, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """About the ``k`` most similar movies per query: ``key, imdb_id, sim, rank``."""
-    min_candidates = min_candidates or max(20 * k, int(0.05 * index.sizes.sum()))
+    """About the ``k`` most similar movies per query: ``key, imdb_id, sim, rank``.
+
+    A query is scored against ``min_candidates`` movies or more; the default
+    is twelve times ``k``, or a twentieth of all movies if that is more.
+    """
+    least = min_candidates or max(12 * k, int(0.05 * index.sizes.sum()))
     q, _ = _prepare(queries, index.movies, key, dim)
     ship_package(q.sparkSession)
     ktype = _key_arrow_type(q, key)
-    spark_key = "bigint" if ktype == pa.int64() else "string"
-    schema = f"{key} {spark_key}, imdb_id string, sim double"
-    sc = q.sparkSession.sparkContext
-    outs = []
+    schema = f"{key} {'bigint' if ktype == pa.int64() else 'string'}, imdb_id string, sim double"
+    found = q.sparkSession.createDataFrame([], schema)
     for keys, mat in _query_blocks(q, key, block_rows):
-        qunit = _unit_rows(mat, eps)
-        probes = _probes(qunit, index, min_candidates, min_probe)
-        bc = sc.broadcast((keys, qunit, probes))
+        unit = _unit_rows(mat, eps)
+        probes = _probes(unit, index.centroids, index.sizes, least)
+        shared = q.sparkSession.sparkContext.broadcast((keys, unit, probes))
 
-        def local(batches, bc=bc):
-            qkeys, qu, probe = bc.value
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            qkeys, qunit, probe = shared.value
             parts = []
             for batch in batches:
-                if batch.num_rows == 0:
-                    continue
-                ids = batch.column("imdb_id").to_numpy(zero_copy_only=False)
-                n_assign = len(batch.column("lists")[0])
-                lists = batch.column("lists").flatten().to_numpy(zero_copy_only=False).reshape(-1, n_assign)
-                flat = batch.column("embedding").flatten().to_numpy(zero_copy_only=False)
-                mu = _unit_rows(flat.astype(np.float64).reshape(len(ids), dim), eps)
-                combos, which = np.unique(lists, axis=0, return_inverse=True)
-                for c, combo in enumerate(combos):
-                    qs = np.flatnonzero(probe[:, combo].any(axis=1))
-                    if len(qs) == 0:
-                        continue
-                    rows = np.flatnonzero(which.reshape(-1) == c)
-                    top = _local_top_k(mu[rows] @ qu[qs].T, ids[rows], k)
-                    top["q"] = qs[top["q"].to_numpy()]
-                    parts.append(top)
-                if sum(len(p) for p in parts) > 8 * k * len(qkeys):
+                ids, vectors = _movie_matrix(batch, dim)
+                lists, unit_rows = batch.column("list").to_numpy(), _unit_rows(vectors, eps)
+                for one in np.unique(lists):
+                    qs, rows = np.flatnonzero(probe[:, one]), np.flatnonzero(lists == one)
+                    if len(qs):
+                        top = _local_top_k(unit_rows[rows] @ qunit[qs].T, ids[rows], k)
+                        top["q"] = qs[top["q"].to_numpy()]
+                        parts.append(top)
+                if sum(map(len, parts)) > 8 * k * len(qkeys):
                     parts = [_finish_top_k(pd.concat(parts, ignore_index=True), k)]
-            if not parts:
-                return
-            top = _finish_top_k(pd.concat(parts, ignore_index=True), k)
-            qk = pa.array(qkeys, type=ktype)
-            yield pa.RecordBatch.from_arrays(
-                [qk.take(pa.array(top["q"].to_numpy())),
-                 pa.array(top["imdb_id"].to_numpy(), pa.string()),
-                 pa.array(top["sim"].to_numpy(), pa.float64())],
-                names=[key, "imdb_id", "sim"])
-        outs.append(index.movies.mapInArrow(local, schema))
-    if not outs:
-        return q.sparkSession.createDataFrame([], schema + ", rank int")
-    cands = outs[0]
-    for o in outs[1:]:
-        cands = cands.unionByName(o)
-    w = Window.partitionBy(key).orderBy(F.desc("sim"), F.asc("imdb_id"))
-    ranked = cands.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("rank") <= k)
+            if parts:
+                top = _finish_top_k(pd.concat(parts, ignore_index=True), k)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(qkeys, type=ktype).take(pa.array(top["q"].to_numpy())),
+                     pa.array(top["imdb_id"].to_numpy(), pa.string()), pa.array(top["sim"].to_numpy(), pa.float64())],
+                    names=[key, "imdb_id", "sim"])
+
+        probed = index.movies.filter(F.col("list").isin(np.flatnonzero(probes.any(axis=0)).tolist()))
+        found = found.unionByName(probed.mapInArrow(search, schema))
+    best = Window.partitionBy(key).orderBy(F.desc("sim"), F.asc("imdb_id"))
+    return found.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k)
+
+
+def similar_pairs(index: IvfIndex, k: int = 10, min_candidates: int | None = None, dim: int = 384,
+                  eps: float = EPS) -> DataFrame:
+    """About the ``k`` movies most similar to every movie: ``imdb_id, similar_id, similarity``.
+
+    No movie is similar to itself.  Each is compared with ``min_candidates``
+    others or more; the default is fifty times ``k``, or the table's size to
+    the power 3/4 if that is more, so the work stays below that of all pairs.
+    """
+    least = min_candidates or max(50 * k, int(index.sizes.sum() ** 0.75))
+    spark = index.movies.sparkSession
+    ship_package(spark)
+    lists = spark.sparkContext.broadcast((index.centroids, index.sizes))
+    # A query meets itself in its own list, so it needs one movie more.
+    probe = lambda batch: _probes(_unit_rows(_movie_matrix(batch, dim)[1], eps), *lists.value, least + 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(lists.value[1]), dtype=np.int64)
+        for batch in batches:
+            totals += probe(batch).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(totals), dtype=np.int32)), pa.array(totals)],
+                                         names=["list", "queries"])
+
+    asked = np.zeros(len(index.sizes), dtype=np.int64)
+    for r in index.movies.mapInArrow(count, "list int, queries long").groupBy("list").sum("queries").collect():
+        asked[r[0]] = r[1]
+    blocks = spark.sparkContext.broadcast([np.maximum(1, -(-n // BLOCK_ROWS)) for n in (index.sizes, asked)])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every movie as a member of its list's blocks, and as a query of those it probes."""
+        of_members, of_queries = blocks.value
+        for batch in batches:
+            spread = batch.column("spread").to_numpy()
+            own = batch.column("list").to_numpy()
+            asking, probed = np.nonzero(probe(batch))
+            for is_query, row, one, other, fixed in (
+                    (False, np.arange(len(own)), own, of_queries, of_members), (True, asking, probed, of_members, of_queries)):
+                copies = other[one]
+                each = np.repeat(np.arange(len(row)), copies)
+                nth = np.arange(len(each)) - np.repeat(np.cumsum(copies) - copies, copies)
+                home = (spread[row] % fixed[one])[each]
+                member, query = (nth, home) if is_query else (home, nth)
+                for begin in range(0, len(each), BLOCK_ROWS):
+                    part = slice(begin, begin + BLOCK_ROWS)
+                    rows = pa.array(row[each[part]])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(one[each[part]].astype(np.int32)), pa.array(member[part].astype(np.int32)),
+                         pa.array(query[part].astype(np.int32)), pa.array([is_query] * len(rows), pa.bool_()),
+                         batch.column("imdb_id").take(rows), batch.column("embedding").take(rows)],
+                        names=["list", "member", "query", "asks", "imdb_id", "embedding"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        sides = []
+        for asks in (True, False):
+            side = table.filter(pc.equal(table["asks"], asks)).combine_chunks()
+            batch = side.select(["imdb_id", "embedding"]).to_batches()
+            sides.append(_movie_matrix(batch[0], dim) if batch else (np.zeros(0, object), np.zeros((0, dim))))
+        (queries, x), (ids, y) = sides
+        scores = _unit_rows(y, eps) @ _unit_rows(x, eps).T
+        scores[ids[:, None] == queries[None, :]] = -np.inf
+        top = _finish_top_k(_local_top_k(scores, ids, k), k) if scores.size else pd.DataFrame(
+            {"q": np.zeros(0, int), "imdb_id": [], "sim": np.zeros(0)})
+        top = top[top["sim"] > -np.inf]
+        return pa.table({"imdb_id": pa.array(queries[top["q"].to_numpy()], pa.string()),
+                         "similar_id": pa.array(top["imdb_id"].to_numpy(), pa.string()),
+                         "similarity": pa.array(top["sim"].to_numpy(), pa.float64())})
+
+    dealt = (index.movies.withColumn("spread", F.abs(F.xxhash64("imdb_id") % 1_000_003))
+             .mapInArrow(deal, "list int, member int, query int, asks boolean, imdb_id string, embedding array<float>"))
+    pairs = (dealt.groupBy("list", "member", "query")
+             .applyInArrow(compare, "imdb_id string, similar_id string, similarity double"))
+    best = Window.partitionBy("imdb_id").orderBy(F.desc("similarity"), "similar_id")
+    return pairs.withColumn("_n", F.row_number().over(best)).filter(F.col("_n") <= k).drop("_n")

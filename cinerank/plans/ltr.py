@@ -17,6 +17,7 @@ from cinerank.sources.files import input_stage, latest_stage, stored_stage, writ
 from cinerank.sources.tables import Tables
 
 K_CANDIDATES = 100
+K_SIMILAR = 10
 N_GRADES = 5
 N_TOP_GENRES = 15
 
@@ -122,17 +123,38 @@ def _labelled(candidates: DataFrame, queries: DataFrame) -> DataFrame:
     return lab.grade_labels(scored, N_GRADES).drop("emphasis")
 
 
+def movie_index(spark: SparkSession, root: str) -> ann.IvfIndex:
+    """The search index over the enriched movies' vectors, built once and stored by list.
+
+    Vectors of zeros have no direction and are in it too: their cosine with anything is 0.
+    """
+    stage = input_stage(spark, root, "movie-index")
+    return ann.load_ivf(spark, stage) or ann.build_ivf(
+        cand_ops.usable_movies(stored_enriched(spark, root), vector_table(spark, root))).save(stage)
+
+
 def approx_retrieve_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """About the top-100 movies per synthetic query from an IVF index.
+    """About the top-100 movies per synthetic query from the stored index.
 
     Same queries, movies and columns as ``retrieve_candidates``; each
     returned similarity is exact, and a neighbour is missed only when it
     sits in a list the query did not probe.
     """
     enriched, queries = stored_enriched(spark, root), stored_queries(spark, root)
-    index = ann.build_ivf(cand_ops.usable_movies(enriched, vector_table(spark, root)))
     qv = cand_ops.query_vectors_for(queries, Tables(spark, root).query_vectors)
-    return cand_ops.attach_features(ann.ivf_top_k(qv, index, K_CANDIDATES), queries, enriched)
+    return cand_ops.attach_features(ann.ivf_top_k(qv, movie_index(spark, root), K_CANDIDATES), queries, enriched)
+
+
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """About the ten movies most similar to every enriched movie, by vector: a 'more like this' list."""
+    index = movie_index(spark, root)
+    usable = index.movies.filter(F.exists("embedding", lambda x: x != 0))
+    sizes = index.sizes.copy()
+    for r in index.movies.filter(~F.exists("embedding", lambda x: x != 0)).groupBy("list").count().collect():
+        sizes[r["list"]] -= r["count"]
+    pairs = ann.similar_pairs(ann.IvfIndex(index.centroids, sizes, usable), K_SIMILAR)
+    titles = stored_enriched(spark, root).select(F.col("imdb_id").alias("similar_id"), F.col("title").alias("similar_title"))
+    return pairs.join(titles, "similar_id").select("imdb_id", "similar_id", "similar_title", "similarity")
 
 
 def relevance_labels(spark: SparkSession, root: str) -> DataFrame:

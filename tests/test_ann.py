@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cinerank.operators.ann import build_ivf, ivf_top_k
+from cinerank.operators import ann
+from cinerank.operators.ann import build_ivf, ivf_top_k, similar_pairs
 from cinerank.operators.retrieval import top_k_similar
 from cinerank.operators.vectors import build_vector_table
 from cinerank.sources.tables import Tables
@@ -40,3 +42,34 @@ def test_ivf_probing_everything_is_exact(spark, small_dir):
     want = top_k_similar(queries, movies, 5, key="text")
     cols = ["text", "imdb_id", "rank"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+def test_stored_index_gives_the_same_results(spark, small_dir):
+    movies = build_vector_table(Tables(spark, small_dir).movie_vectors)
+    queries = Tables(spark, small_dir).query_vectors.select("text", "embedding").limit(50)
+    index = build_ivf(movies, n_lists=6)
+    stored = index.save("test-index")
+    found, expected = (sorted(ivf_top_k(queries, i, 5, key="text", min_candidates=20).select("text", "imdb_id", "rank")
+                              .collect()) for i in (stored, index))
+    assert found == expected and "PartitionFilters: [isnotnull(list" in stored.movies.filter(
+        "list = 1")._jdf.queryExecution().toString()
+
+
+def test_every_movie_finds_its_neighbours(spark, mid_dir, monkeypatch):
+    monkeypatch.setattr(ann, "BLOCK_ROWS", 30)
+    movies = build_vector_table(Tables(spark, mid_dir).movie_vectors).filter(F.exists("embedding", lambda x: x != 0))
+    rows = movies.select("imdb_id", "embedding").collect()
+    ids = np.array([r["imdb_id"] for r in rows])
+    unit = np.array([r["embedding"] for r in rows], dtype=np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -1)
+    place = {i: n for n, i in enumerate(ids)}
+    index = build_ivf(movies)
+    for least, recall in ((10 ** 9, 1.0), (len(ids) // 2, 0.9)):
+        pairs = similar_pairs(index, 10, min_candidates=least).collect()
+        assert len({(r["imdb_id"], r["similar_id"]) for r in pairs}) == len(pairs) == 10 * len(ids)
+        assert all(abs(scores[place[r["imdb_id"]], place[r["similar_id"]]] - r["similarity"]) < 1e-6 for r in pairs)
+        tenth = np.sort(scores, axis=1)[:, -10]
+        hits = sum(r["similarity"] >= tenth[place[r["imdb_id"]]] - 1e-6 for r in pairs)
+        assert hits / len(pairs) >= recall
