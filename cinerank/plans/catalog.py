@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.operators import catalog as cat_ops
 from cinerank.operators import checkpoint as ck_ops
 from cinerank.operators import records as rec_ops
-from cinerank.sources.files import path_exists, stored_stage, write_ids, write_stage
+from cinerank.sources.files import input_stage, path_exists, stored_stage, write_ids, write_stage
 from cinerank.sources.tables import SCHEMAS, Tables, table_path
 
 
@@ -54,9 +54,12 @@ def fetch_progress(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_checkpoint(spark: SparkSession, root: str) -> DataFrame:
-    """Checkpoint rebuilt from the stored records, written one id per line."""
+    """Checkpoint rebuilt from the stored records, written one id per line.
+
+    From then on the fetch reads it in place of the folder's own checkpoint.
+    """
     ids = ck_ops.reconcile_checkpoint(Tables(spark, root).fetch_records)
-    write_ids(ids, "processed_ids")
+    write_ids(ids, input_stage(spark, root, "processed_ids"))
     return ids
 
 

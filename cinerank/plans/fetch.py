@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,38 +11,44 @@ from pyspark.sql import functions as F
 from cinerank.operators import checkpoint as ck_ops
 from cinerank.operators import fetching
 from cinerank.plans.catalog import catalog_table, checkpoint_lines
-from cinerank.session import work_dir
-from cinerank.sources.files import path_exists, write_stage
+from cinerank.session import new_run_id
+from cinerank.sources.files import (checkpoint_ids, input_stage, latest_stage, path_exists, scan_ids, state_path,
+                                    write_stage)
 
+# Keys asked for between two commits.
+SLICE_KEYS = 10_000
 
-def fetch_metadata(spark: SparkSession, root: str, transport_factory,
-                   records_path: str | None = None, checkpoint_path: str | None = None,
+
+def fetch_metadata(spark: SparkSession, root: str, transport_factory, state: str | None = None,
                    policy: fetching.RetryPolicy = fetching.RetryPolicy(), concurrency: int = 20,
-                   sleep=time.sleep) -> DataFrame:
-    """Fetch every catalog id not yet checkpointed and append what was answered.
-
-    Done ids are the lines of the input checkpoint (``processed_ids``) plus
-    those this job appended earlier to ``checkpoint_path``, so a rerun asks
-    only for ids still pending.  The fetch result is stored before it is
-    read again, so appending the records and the checkpoint lines reuses
-    the stored answers instead of asking the service twice.  Records are
-    appended before checkpoint lines: a crash in between leaves records
-    without lines, which the next run fetches again and the record
-    de-duplication (``records.latest_fetch_records``) absorbs.
-
-    Returns the stored fetch result: ``imdb_id, raw, status, attempts,
-    fetched_at, error`` per id asked.
+                   sleep=time.sleep, slice_keys: int = SLICE_KEYS) -> DataFrame:
+    """Fetch every catalog id that is not done yet, slice by slice.
+
+    The answers of each slice are stored under ``state`` before the next one
+    starts, so a run that stops half way loses one slice at most.  An id is
+    done if an answer is stored, or if the checkpoint has it: the reconciled
+    one, or else that of the folder.  Since the stored answers count, it does
+    no harm if a run stops before it has added a slice to the checkpoint file
+    (``<state>/processed_ids``, one id per line).  Ids that got no answer stay
+    pending.
+
+    Returns this run's answers: ``imdb_id, raw, status, attempts, fetched_at,
+    error`` per id asked.
     """
-    base = f"{work_dir(spark)}/fetch"
-    records_path = records_path or f"{base}/records"
-    checkpoint_path = checkpoint_path or f"{base}/processed_ids"
-    lines = checkpoint_lines(spark, root)
-    if path_exists(spark, checkpoint_path):
-        lines = lines.unionByName(spark.read.text(checkpoint_path).withColumnRenamed("value", "line"))
-    pending = ck_ops.pending_fetch_ids(catalog_table(spark, root), lines)
-    fetched = write_stage(
-        fetching.fetch_records(pending, transport_factory, policy, concurrency, sleep), "fetch_results")
-    done = fetching.answered(fetched)
-    done.write.mode("append").parquet(records_path)
-    done.select(F.col("imdb_id").alias("value")).write.mode("append").text(checkpoint_path)
-    return fetched
+    state = state or state_path(spark, root, "fetch")
+    answers, run = f"{state}/answers", f"run={new_run_id()}"
+    reconciled = latest_stage(spark, input_stage(spark, root, "processed_ids"))
+    done = scan_ids(spark, reconciled) if reconciled else checkpoint_ids(checkpoint_lines(spark, root))
+    if path_exists(spark, answers):
+        done = done.unionByName(fetching.answered(spark.read.parquet(answers)).select("imdb_id"))
+    pending = write_stage(ck_ops.pending_ids(catalog_table(spark, root), done), "fetch_pending")
+    slices = math.ceil(pending.count() / slice_keys)
+    for number in range(slices):
+        keys = pending.filter(F.pmod(F.xxhash64("imdb_id"), F.lit(slices)) == number)
+        path = f"{answers}/{run}/slice={number}"
+        fetching.fetch_records(keys, transport_factory, policy, concurrency, sleep).write.parquet(path)
+        (fetching.answered(spark.read.parquet(path)).select(F.col("imdb_id").alias("value"))
+         .write.mode("append").text(f"{state}/processed_ids"))
+    if not slices:
+        return spark.createDataFrame([], fetching.FETCH_SCHEMA)
+    return spark.read.schema(fetching.FETCH_SCHEMA).parquet(f"{answers}/{run}")

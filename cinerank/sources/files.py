@@ -144,3 +144,10 @@ def stored_stage(spark: SparkSession, folder: str, name: str, build: Callable[[]
     stage = input_stage(spark, folder, name)
     found = latest_stage(spark, stage)
     return spark.read.parquet(found) if found else write_stage(build(), stage)
+
+
+def state_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Fixed path for what a job keeps between runs over one folder of tables, such as a stream's checkpoint."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"{work_dir(spark)}/{name}/of={hashlib.sha256(f'{__version__} {whole}'.encode()).hexdigest()[:16]}"
