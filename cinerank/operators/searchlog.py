@@ -49,6 +49,20 @@ def top_search_texts(responses: DataFrame, n: int = 20) -> DataFrame:
                       "n_requests", share.alias("share"))
 
 
+def search_session_funnel(responses: DataFrame) -> DataFrame:
+    """Per normalized text: the share of requests that each of three endpoints answered, or none.
+
+    A request counts for the attempt that answered it, not for those before.
+    Requests with an empty text are skipped.
+    """
+    r = request_outcomes(responses).withColumn("text", normalize_search_text(F.col("query_text"))).filter("text <> ''")
+    n = F.count(F.lit(1))
+    shares = {name: F.count_if(F.coalesce(F.col("chosen_attempt") == attempt, F.lit(False)))
+              for attempt, name in enumerate(("first_share", "second_share", "third_share"), 1)}
+    return r.groupBy("text").agg(n.alias("n_requests"), *[(c / n).alias(name) for name, c in shares.items()],
+                                 (F.count_if(F.col("outcome") != "ok") / n).alias("unanswered_share"))
+
+
 def search_outcome_daily(responses: DataFrame) -> DataFrame:
     """Requests per UTC day by outcome, with fallbacks and the answered rate."""
     r = request_outcomes(responses).withColumn("day", utc_date(F.col("first_received_at")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinerank.operators import embedding as emb
 from cinerank.operators.features import document_text
 from cinerank.plans.catalog import enriched_table
+from cinerank.plans.ltr import stored_queries
 from cinerank.plans.vectors import search_texts
 from cinerank.sources.tables import Tables
 
@@ -27,13 +28,14 @@ def embed_catalog(spark: SparkSession, root: str, factory=None,
 
 def embed_queries(spark: SparkSession, root: str, factory=None,
                   batch_size: int = emb.DEFAULT_BATCH) -> DataFrame:
-    """Vector of every distinct search text users typed, by the same encoder.
+    """Vector of every distinct text that users typed or a synthetic query has, by the same encoder.
 
-    Texts are trimmed with case kept, as the vector lookup of the search
-    job expects.  Synthetic query texts go through ``embed_texts``.
+    Typed texts are trimmed with case kept, as the vector lookup of the search
+    job expects.
     """
-    texts = search_texts(Tables(spark, root).search_responses)
-    return embed_texts(texts, factory, batch_size)
+    typed = search_texts(Tables(spark, root).search_responses)
+    synthetic = stored_queries(spark, root).select(F.col("query_text").alias("text"))
+    return embed_texts(typed.unionByName(synthetic).distinct(), factory, batch_size)
 
 
 def embed_texts(texts: DataFrame, factory=None, batch_size: int = emb.DEFAULT_BATCH) -> DataFrame:

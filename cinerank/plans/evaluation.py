@@ -35,3 +35,9 @@ def ranking_report(spark: SparkSession, root: str) -> DataFrame:
     ltr = ltr_table(spark, root)
     test = ev.rows_of_split(ltr, ev.split_by_query(ltr), "test")
     return ev.ranking_report(test, score="sim_embedding", ks=METRIC_KS)
+
+
+def ranker_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each ranker feature's distribution in training against test queries."""
+    ltr = ltr_table(spark, root)
+    return ev.feature_drift(ltr, ev.split_by_query(ltr))

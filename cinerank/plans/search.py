@@ -69,6 +69,11 @@ def top_search_texts(spark, root):
     return sl.top_search_texts(_log(spark, root))
 
 
+def search_session_funnel(spark, root):
+    """Which endpoint answered the requests for each text."""
+    return sl.search_session_funnel(_log(spark, root))
+
+
 def search_outcome_daily(spark, root):
     """Request outcomes per day."""
     return sl.search_outcome_daily(_log(spark, root))
