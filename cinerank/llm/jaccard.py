@@ -13,19 +13,21 @@ The boundary is the largest size whose subsets cost no more than a list scan.
 
 A list may hold very many near copies.  Its members are first compared with a
 central one; most fall into one component.  Only pairs of members that are
-still in different components are then compared, so no link is missed.  Their
-number is that of the members outside the main component times the list.
+still in different components can still be linked, so no link is missed.  Parity bits
+of their n-grams rule out most of these before a pair is made: two sets differ
+in at least as many n-grams as their bits do.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.arrays import LOWER_ASCII, RollingHash, find_words, mix, row_ranges, text_slices
@@ -48,6 +50,9 @@ MAX_FREQUENT = 500_000
 # counts bounds what two sets have in common, which spares most comparisons.
 PROFILE = 256
 
+# Bits that each tell whether an even or odd number of a set's n-grams fall on them.
+PARITY_BITS = 512
+
 # Marks the larger set of a pair in an index entry, above the bits of a node.
 SECOND = 1 << 62
 
@@ -95,8 +100,14 @@ def _profile(shingles: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """The parity bits of a set as 64-bit words."""
+    counts = np.bincount((shingles >> np.uint64(40) & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _describe(docs: DataFrame) -> DataFrame:
-    """A row per document (doc_id, size, node, profile), and rows (shingle, seen) of repeated n-grams."""
+    """A row per document (doc_id, size, node, profile, parity), and rows (shingle, seen) of repeated n-grams."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text")))
@@ -105,6 +116,7 @@ def _describe(docs: DataFrame) -> DataFrame:
                 "doc_id": batch.column("doc_id"), "size": pa.array([len(s) for s in sets], pa.int32()),
                 "node": pa.array([_node(s) if len(s) else None for s in sets], pa.int64()),
                 "profile": pa.array([_profile(s) if len(s) else None for s in sets], pa.binary()),
+                "parity": pa.array([_parity(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 "shingle": pa.nulls(n, pa.int64()), "seen": pa.nulls(n, pa.int64())})
             distinct = {_node(s): s for s in sets}  # copies make one list entry
             keys, seen = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
@@ -112,10 +124,11 @@ def _describe(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "doc_id": pa.nulls(len(keys), pa.int64()), "size": pa.nulls(len(keys), pa.int32()),
                 "node": pa.nulls(len(keys), pa.int64()), "profile": pa.nulls(len(keys), pa.binary()),
+                "parity": pa.nulls(len(keys), pa.list_(pa.int64())),
                 "shingle": pa.array(keys.view(np.int64)),
                 "seen": pa.array(seen)})
 
-    return docs.mapInArrow(describe, "doc_id long, size int, node long, profile binary, shingle long, seen long")
+    return docs.mapInArrow(describe, "doc_id long, size int, node long, profile binary, parity array<long>, shingle long, seen long")
 
 
 def _index(docs: DataFrame, keys: np.ndarray, seen: np.ndarray) -> DataFrame:
@@ -221,6 +234,15 @@ def _linked(docs: DataFrame, pairs: DataFrame, profiles: DataFrame) -> DataFrame
             .filter(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b").checkpoint())
 
 
+def _may_link(size: str, other_size: str, parity: str, other_parity: str) -> Column:
+    """Whether two sets can be linked by their sizes and parity bits."""
+    both = F.col(size) + F.col(other_size)
+    least = F.floor((PERCENT * both + 99 + PERCENT) / (100 + PERCENT))  # n-grams they must share
+    bits = [F.bit_count(F.col(parity)[i].bitwiseXOR(F.col(other_parity)[i])) for i in range(PARITY_BITS // 64)]
+    return ((100 * F.least(size, other_size) >= PERCENT * F.greatest(size, other_size))
+            & (reduce(Column.__add__, bits) <= both - 2 * least))
+
+
 def _pairs(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -271,7 +293,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .withColumn("pivot", F.max_by("node", F.struct("shares", "node")).over(one_list))
              .select("key", "node", "size", "pivot").checkpoint())
     profiles = (described.filter("node is not null").join(large.select("node").distinct(), "node", "left_semi")
-                .select("node", "size", "profile").dropDuplicates(["node"]).checkpoint())
+                .select("node", "size", "profile", "parity").dropDuplicates(["node"]).checkpoint())
     tried = large.filter("node != pivot").select(*_pairs("node", "pivot")).distinct()
     links = certain.unionByName(_linked(docs, tried, profiles)).checkpoint()
     groups = connected_components(links)
@@ -281,12 +303,14 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
               .select("key", "node", "size", F.coalesce("component", "node").alias("component")))
     main = (placed.groupBy("key", "component").count()
             .groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
-    outside = (placed.join(main, "key").filter("component != main")
+    bits = profiles.select("node", "parity")
+    outside = (placed.join(main, "key").filter("component != main").join(bits, "node")
                .select("key", F.col("node").alias("other"), F.col("size").alias("other_size"),
-                       F.col("component").alias("other_component")))
-    apart = (outside.join(placed, "key")
+                       F.col("component").alias("other_component"), F.col("parity").alias("other_parity")))
+    inside = placed.join(outside.select("key").distinct(), "key", "left_semi").join(bits, "node")
+    apart = (outside.join(inside, "key")
              .filter((F.col("component") != F.col("other_component"))
-                     & (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size")))
+                     & _may_link("size", "other_size", "parity", "other_parity"))
              .select(*_pairs("node", "other")).distinct())
     groups = connected_components(links.unionByName(_linked(docs, apart, profiles)))
 
