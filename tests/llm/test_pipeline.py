@@ -25,3 +25,18 @@ def test_different_texts_stay_whatever_their_ids(make_docs):
     assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(
         [(None, "one two"), (None, "three four"), (7, "five six"), (7, "seven eight"),
          (8, "Same words"), (3, "nine ten")], key=str)
+
+
+def test_documents_keep_their_own_columns(spark, small_dir):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    names = ["keep", "threshold", "row_key", "trusted_id", "_", "others", "kept", "n_chars"]
+    docs = spark.read.parquet(os.path.join(small_dir, "documents.parquet")).filter("doc_id < 60").selectExpr(
+        "*", *[f"concat('{n}', doc_id) as `{n}`" for n in names[:-1]])
+    long = docs.filter("lang = 'en'").limit(1).selectExpr("-1L as doc_id", "repeat(concat(text, ' '), 300) as text", *docs.columns[2:])
+    docs = docs.unionByName(long).checkpoint()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small_dir)
+        assert kept.dtypes == docs.dtypes
+        rows = kept.filter("doc_id >= 0").collect()
+        assert rows and all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names[:-1])
+        assert stage(spark, docs.limit(0), small_dir).count() == 0
