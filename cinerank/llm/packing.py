@@ -22,7 +22,8 @@ import os
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,26 @@ def load_byte_bpe(path: str):
                              special_tokens=special)
 
 
+def token_reader(path: str) -> Callable[[str], list[int]]:
+    """Function from a text to the ids that the ``tokenizers`` library gives it without special tokens.
+
+    The faster encoder does the work, but gives up on very long runs of white
+    space, which then go to that library itself.
+    """
+    from tokenizers import Tokenizer
+
+    fast = load_byte_bpe(path)
+    exact = cache(lambda: Tokenizer.from_file(path))
+
+    def read(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return exact().encode(text, add_special_tokens=False).ids
+
+    return read
+
+
 def _knapsack(price: np.ndarray, left: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Dearest filling of every space: its value and the last length put in."""
     lengths = np.flatnonzero(left > 0)
@@ -191,11 +212,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id"
     ``capacity`` is cut: into full pieces, with what is over in front.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_byte_bpe(tokenizer_path)
+        read_ids = token_reader(tokenizer_path)
         for batch in batches:
             ids_out, pieces, starts, lengths, sums = [], [], [], [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = array("I", encoder.encode(text.as_py() or "", allowed_special="all"))
+                ids = array("I", read_ids(text.as_py() or ""))
                 ids.append(end_id)
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 data = memoryview(np.frombuffer(ids, dtype=np.uint32).astype("<u4")).cast("B")

@@ -64,3 +64,13 @@ def test_added_tokens_in_a_text_keep_their_ids(tokenizer_dir):
 def test_empty_table(make_docs, tokenizer_dir):
     docs = make_docs([(1, "x")]).limit(0)
     assert pack_documents(docs, os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count() == 0
+
+
+def test_long_runs_of_spaces_get_the_ids_of_the_tokenizer(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    from cinerank.llm.packing import token_reader
+
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    text = "one" + " " * 1_000_000 + "two"
+    assert token_reader(path)(text) == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
