@@ -24,10 +24,14 @@ from cinerank.session import ship_package
 
 # Lines in a window, and the text length at which a window counts as a surge.
 # The mark of an article weighs as much as a surge, so that short articles stay;
-# text outside of it has to surge by its own length.
+# text outside of it has to surge by its own length and to be the greater part.
 WINDOW = 3
 SURGE = 86
 
+# How many times as long as the marked text all other text has to be to stay.  A
+# page with a marked teaser beside its body passes; a long notice beside an article doesn't.
+UNMARKED_SHARE = 4
+
 # Share of a line's text inside links from which on it is navigation.
 LINK_SHARE = 0.6
 
@@ -56,7 +60,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)"
+    # a quote opens a value only right after the equals sign; elsewhere it is an odd character
+    r"(?P<attrs>(?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*|))*+)(?:>|\Z)",
     re.S)
 _MARKED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_WORD = re.compile(r"[a-z]+")
@@ -161,8 +167,11 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
         inside = total > 0 and ((inside and line.in_article == marked) or total >= least)
         marked = line.in_article
         if inside and weight:
-            kept.append(line.text)
-    return "\n".join(kept)
+            kept.append(line)
+    marked_chars = sum(len(line.text) for line in kept if line.in_article)
+    if sum(len(line.text) for line in kept) < (1 + UNMARKED_SHARE) * marked_chars:
+        kept = [line for line in kept if line.in_article]
+    return "\n".join(line.text for line in kept)
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -27,6 +27,19 @@ def test_body_beside_a_marked_teaser_stays():
     assert main_text("<article><p>Short.</p></article><div>Filed under news</div>") == "Short."
 
 
+def test_long_notice_beside_an_article_goes():
+    notice = "We and our partners keep data about your visit to this site. " * 8
+    article = "Plain words of the story go on and on. " * 4
+    page = f"<article><p>{article}</p></article><div class=legal><p>{notice}</p></div>"
+    assert main_text(page) == article.strip()
+
+
+def test_stray_quotes_in_tags():
+    page = ("<article><p>See <a href=it's>this</a> one.</p><p title=\"5\" tall\">Its height.</p>"
+            "<p title='a > b' class = \"x>y\">Don't stop.</p><p id=\"open>Last.</p></article>")
+    assert main_text(page) == "See this one.\nIts height.\nDon't stop.\nLast."
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
     assert main_text("just text") == "just text"
