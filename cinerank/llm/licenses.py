@@ -12,6 +12,7 @@ mandatory key phrase all do.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -56,12 +57,28 @@ STATEMENTS = (
              "creative commons attribution"),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0",
              "mozilla public license"),
+    Template("apache-2.0", "you may not use this file except in compliance with the license",
+             "except in compliance with the license"),
+    Template("gpl-2.0", "licensed under the gnu general public license version 2",
+             "general public license version 2"),
+    Template("gpl-2.0", "free software foundation either version 2 of the license or at your "
+             "option any later version", "version 2 of the license"),
+    Template("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
+    Template("agpl-3.0", "under the terms of the gnu affero general public license", "affero general public license"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose "
+             "with or without fee is hereby granted", "for any purpose with or without fee"),
+    Template("bsl-1.0", "distributed under the boost software license version 1 0", "boost software license"),
+    Template("epl", "made available under the terms of the eclipse public license", "eclipse public license"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain",
+             "free and unencumbered software"),
+    Template("cc0", "to the extent possible under law the author has waived all copyright and related rights",
+             "waived all copyright"),
 )
 
 # Share of a statement's words that must stand at their places.
 MIN_SCORE = 0.75
 
-# Index entries of a template: its rarest words.
+# Index entries of a template: the rarest words of its key phrase, which has to stand whole.
 RARE_WORDS = 2
 
 # Word characters are digits, a-z and every byte of a non-ASCII character.
@@ -119,7 +136,7 @@ class _Pattern(NamedTuple):
     label: str
     words: np.ndarray      # word numbers by position
     key: np.ndarray        # positions of the key phrase
-    rare: np.ndarray       # positions of the rarest words
+    rare: np.ndarray       # positions of the key phrase's rarest words
     least: float           # share of the words that must match
 
 
@@ -130,7 +147,7 @@ def _patterns(templates: tuple[Template, ...], words: list[str],
     for template in templates:
         text, key = template.text.split(), template.key_phrase.split()
         at = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
-        rare = sorted(range(len(text)), key=lambda i: (documents[text[i]], i))[:RARE_WORDS]
+        rare = sorted(range(at, at + len(key)), key=lambda i: (documents[text[i]], i))[:RARE_WORDS]
         patterns.append(_Pattern(template.label, np.array([number[w] for w in text]),
                                  np.arange(at, at + len(key)), np.array(rare), least))
     return patterns
@@ -138,11 +155,9 @@ def _patterns(templates: tuple[Template, ...], words: list[str],
 
 def _places(pattern: _Pattern, row: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows, first words and scores of the places where a pattern stands."""
-    hits = [np.flatnonzero(ids == pattern.words[p]) for p in pattern.rare]
-    origin = np.concatenate([h - p for h, p in zip(hits, pattern.rare)])
-    hit = np.concatenate(hits)
-    origin, first = np.unique(origin, return_index=True)
-    owner = row[hit[first]]
+    postings = [np.flatnonzero(ids == pattern.words[p]) - p for p in pattern.rare]
+    origin = reduce(lambda a, b: np.intersect1d(a, b, assume_unique=True), postings)
+    owner = row[origin + pattern.rare[0]]
     at = origin[:, None] + np.arange(len(pattern.words))
     inside = (at >= 0) & (at < len(ids))
     at = np.where(inside, at, 0)

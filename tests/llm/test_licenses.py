@@ -36,5 +36,10 @@ def test_statements_may_differ_in_a_word(make_docs):
     assert rows[0]["score"] == 1.0 and 0.75 <= rows[1]["score"] < 1.0 and rows[4]["score"] == 0.0
 
 
+def test_a_whole_key_phrase_is_enough_to_find_a_place(make_docs):
+    text = "Redistributions and usage in source and binary forms, with or without modification, are permitted"
+    assert scan_licenses(make_docs([(1, text)])).first()["labels"].startswith("bsd")
+
+
 def test_empty_table(make_docs):
     assert scan_licenses(make_docs([(1, "x")]).limit(0)).count() == 0
