@@ -17,8 +17,13 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to three words; a word that ends in punctuation ends the phrase.
-PHRASE = r"(?:\S++(?<![.,;:!?|])\s++){0,2}\S++"
+# Scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+
+# Up to three words, where a word that ends in punctuation ends the phrase; in
+# unspaced scripts up to six characters.  Longer words are cut.
+WORD = rf"[^\s{UNSPACED}]{{1,48}}+"
+PHRASE = rf"[{UNSPACED}]{{1,6}}+|(?:{WORD}(?<![.,;:!?|])\s++){{0,2}}{WORD}"
 
 # Text length of an id range whose rows are sorted together, and the most ranges.
 RANGE_CHARS = 4 << 20

@@ -35,6 +35,13 @@ def test_repeated_ids_single_and_empty_tables(make_docs):
     assert fingerprint_edits(make_docs([(1, "x")]).limit(0)).count() == 0
 
 
+def test_texts_without_spaces_are_alike_in_part(make_docs, rng):
+    for alphabet in ([chr(c) for c in range(0x4E00, 0x9000)], "abcdefghij"):
+        texts = ["".join(rng.choices(alphabet, k=4000)) for _ in range(2)]
+        for row in fingerprint_edits(make_docs(enumerate(texts))).collect():
+            assert 0.7 < row["near_edited"] < 0.8 and row["near_next"] < 0.1
+
+
 def test_branches_locate_an_edit(spark):
     df = spark.createDataFrame([("a\nb\n\nc\nd\ne", "a\nb\n\nc\nX\ne")], "x string, y string")
     places = df.select(edited_paragraphs(merkle_tree(F.col("x")), merkle_tree(F.col("y")))).first()[0]
