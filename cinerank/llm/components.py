@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.session import checkpoint_dir
 
 
+def _edge(a: str, b: str) -> Column:
+    return F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+
+
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
-    """Tie the larger (or the other) neighbours of every node to its least neighbour."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both if larger else both.filter("b < a")
+    """Tie the larger (or the smaller) neighbours of every node to its least neighbour.
+
+    Every edge has its larger node in ``a``, before and after.
+    """
+    near = edges.select(F.inline(F.array(_edge("a", "b"), _edge("b", "a")))) if larger else edges
     least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
     tied = near.join(least, "a")
-    out = (tied.filter("b > a") if larger else tied).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    if not larger:
-        out = out.unionByName(least.select("a", F.col("least").alias("b")))
+    if larger:
+        out = tied.filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    else:
+        out = tied.select(F.inline(F.array(_edge("b", "least"), _edge("a", "least"))))
     return out.filter("a != b").distinct()
 
 

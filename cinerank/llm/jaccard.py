@@ -312,7 +312,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .filter((F.col("component") != F.col("other_component"))
                      & _may_link("size", "other_size", "parity", "other_parity"))
              .select(*_pairs("node", "other")).distinct())
-    groups = connected_components(links.unionByName(_linked(docs, apart, profiles)))
+    stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))  # stand for all links so far
+    groups = connected_components(stars.unionByName(_linked(docs, apart, profiles)))
 
     named = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.filter("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
