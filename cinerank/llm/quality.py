@@ -36,8 +36,8 @@ MARGIN = 1.5
 # Shorter texts are judged as if typical text brought them to this many bytes.
 TYPICAL_BYTES = 120
 
-# Most labelled documents that the model is fitted on; more are sampled down.
-MAX_TRUSTED = 2_000_000
+# Ids of trusted documents that are broadcast at most; with more, documents meet their labels in a shuffle.
+BROADCAST_IDS = 2_000_000
 
 # N-grams that one broadcast holds at most (16 bytes each).
 PART_GRAMS = 4_000_000
@@ -198,8 +198,8 @@ class _Part:
         return np.bincount(word, weights=score, minlength=len(space))
 
 
-def _parts(model: DataFrame) -> list[_Part]:
-    """The model in parts of bounded size, split by the byte before the predicted one."""
+def _parts(model: DataFrame) -> Iterator[_Part]:
+    """The model in parts of bounded size, one at a time, split by the byte before the predicted one."""
     before = (F.when(F.col("log_p").isNull(), F.col("gram").bitwiseAND(255))
               .otherwise(F.shiftright("gram", 8).bitwiseAND(255)))
     # An n-gram can serve as a prediction and as a context; it goes where either is asked for.
@@ -214,15 +214,13 @@ def _parts(model: DataFrame) -> list[_Part]:
             room = PART_GRAMS
         groups[-1].append(byte)
         room -= sizes.get(byte, 0)
-    parts = []
     for group in groups:
         table = (rows.filter(F.col("before").isNull() | F.col("before").isin(group))
                  .groupBy("n", "gram").agg(F.max("log_p").alias("log_p"), F.max("log_backoff").alias("log_backoff"))
                  .toArrow())
         covered = np.zeros(256, dtype=bool)
         covered[group] = True
-        parts.append(_Part(table, covered))
-    return parts
+        yield _Part(table, covered)
 
 
 def add_log_probability(docs: DataFrame, model: DataFrame, text_col: str = "text") -> DataFrame:
@@ -263,9 +261,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Add ``perplexity``, ``threshold`` and ``keep`` to every document.
 
     Trusted documents are those that ``labels`` (doc_id, quality, toxic) marks
-    as good and not toxic, at most ``MAX_TRUSTED``.  Four fifths train the
-    model; the last fifth sets a threshold per language (languages without one
-    use the threshold of all).  Texts without words, null ones included, have
+    as good and not toxic, and all of them count.  Four fifths train the
+    model; the last fifth, which the model has not seen, sets a threshold per
+    language (languages without one use the threshold of all).  Texts without words, null ones included, have
     a null perplexity and are rejected.  When no document is trusted, all are
     kept.  Repeated rows give repeated results and all columns are kept,
     but for earlier ones of the names that are added.
@@ -278,9 +276,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     trusted = (labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
                .select(F.col("doc_id").cast("long").alias("trusted_id")).distinct())
     many = trusted.count()
-    if many > MAX_TRUSTED:
-        trusted = trusted.sample(MAX_TRUSTED / many, 0)
-    trusted = F.broadcast(trusted)
+    if many <= BROADCAST_IDS:
+        trusted = F.broadcast(trusted)
     held_out = F.pmod(F.xxhash64("trusted_id"), F.lit(5)) == 0
     known = (docs.select(F.col(id_col).cast("long").alias("trusted_id"), lang_col, text_col)
              .join(trusted, "trusted_id", "left_semi"))
@@ -293,11 +290,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     surprise = -F.col("log_p") / F.col("log_p_bytes")
     language = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
-    sample = (add_log_probability(known.filter(held_out).select(lang_col, text_col), model, text_col)
+    unseen = (add_log_probability(known.filter(held_out).select(lang_col, text_col), model, text_col)
               .filter("log_p_bytes > 0")
               .select(language.alias("lang"), surprise.alias("surprise"), "log_p_bytes"))
     typical = F.sum(F.col("surprise") * F.col("log_p_bytes")) / F.sum("log_p_bytes")
-    stats = (sample.cube("lang").agg(
+    stats = (unseen.cube("lang").agg(
         typical.alias("typical"),
         F.percentile_approx("surprise", quantile, 10_000).alias("limit"), F.count("*").alias("n")).collect())
     by_language = {r["lang"]: (r["typical"], r["limit"]) for r in stats}

@@ -36,3 +36,14 @@ def test_rejects_made_up_junk_and_keeps_held_out_text(spark, rng):
     assert not kept & {900, 901} and None in kept
     none = score_quality(docs, labels.limit(0))
     assert none.filter("keep").count() == len(rows)
+
+
+def test_every_trusted_document_counts_however_many_there_are(spark, rng):
+    word = lambda: "".join(rng.choices("an er th ing on re st and to of".split(), k=rng.randrange(1, 4)))
+    docs = spark.createDataFrame([(i, " ".join(word() for _ in range(40)), "en") for i in range(60)],
+                                 "doc_id long, text string, lang string")
+    labels = lambda n: spark.range(n).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    few, many = ({r["doc_id"]: (r["perplexity"], r["threshold"]) for r in score_quality(docs, labels(n)).collect()}
+                 for n in (60, 2_500_000))
+    assert many.keys() == few.keys()
+    assert all(abs(a - b) < 1e-9 * a for i in few for a, b in zip(few[i], many[i]))
