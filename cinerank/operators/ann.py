@@ -31,7 +31,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinerank.functions.vectors import EPS
+from cinerank.functions.vectors import EPS, l2_norm
 from cinerank.operators.retrieval import (DEFAULT_BLOCK_ROWS, _finish_top_k, _key_arrow_type, _local_top_k,
                                           _movie_matrix, _prepare, _query_blocks, _unit_rows)
 from cinerank.session import checkpoint_dir, ship_package
@@ -40,6 +40,9 @@ from cinerank.sources.files import latest_stage, stage_path, write_stage
 # Movies, and queries, that one block of a list holds.
 BLOCK_ROWS = 4096
 
+# Movies that place the centroids: at most, or fifty for each list if that is more.  All movies are in the index.
+TRAINING_ROWS = 50_000
+
 
 class IvfIndex:
     """Centroids, list sizes and the movie table: ``list``, ``imdb_id``, ``embedding``."""
@@ -70,16 +73,23 @@ def load_ivf(spark: SparkSession, stage: str) -> IvfIndex | None:
 
 def build_ivf(movies: DataFrame, dim: int = 384, n_lists: int | None = None, seed: int = 0, max_iter: int = 10,
               eps: float = EPS) -> IvfIndex:
-    """Cluster unit movie vectors into lists, about sqrt(movies) by default."""
+    """Put every movie into a list, about sqrt(movies) lists by default.
+
+    K-means places the lists' centroids on the movies' unit vectors, or on
+    those of a sample by id where there are more than ``TRAINING_ROWS``.
+    """
     checkpoint_dir(movies.sparkSession)
     ship_package(movies.sparkSession)
-    # Stored once: k-means passes over its input many times.
-    m = movies.filter(F.size("embedding") == dim).select("imdb_id", "embedding").checkpoint()
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0).cast("double"),
-                              lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    unit = F.transform("embedding", lambda x: x.cast("double") / (norm + F.lit(eps)))
-    n_lists = n_lists or max(1, round(math.sqrt(m.count())))
-    feats = m.select(array_to_vector(unit).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Stored once: k-means passes over its input many times, and a norm inside the
+    # expression of the unit vector would be computed again for each of its values.
+    m = (movies.filter(F.size("embedding") == dim)
+         .select("imdb_id", "embedding", l2_norm(F.col("embedding")).alias("norm")).checkpoint())
+    count = m.count()
+    n_lists = n_lists or max(1, round(math.sqrt(count)))
+    share = max(TRAINING_ROWS, 50 * n_lists) / max(1, count)
+    training = m if share >= 1 else m.filter(F.pmod(F.xxhash64("imdb_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    unit = F.transform("embedding", lambda x: x.cast("double") / (F.col("norm") + F.lit(eps)))
+    feats = training.select(array_to_vector(unit).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
     km = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="_v").fit(feats)
     feats.unpersist()
     centroids = _unit_rows(np.asarray(km.clusterCenters(), dtype=np.float64), eps)
@@ -92,7 +102,7 @@ def build_ivf(movies: DataFrame, dim: int = 384, n_lists: int | None = None, see
             yield pa.RecordBatch.from_arrays([batch.column("imdb_id"), batch.column("embedding"), pa.array(nearest)],
                                              names=["imdb_id", "embedding", "list"])
 
-    tagged = m.mapInArrow(assign, "imdb_id string, embedding array<float>, list int").checkpoint()
+    tagged = m.select("imdb_id", "embedding").mapInArrow(assign, "imdb_id string, embedding array<float>, list int").checkpoint()
     sizes = np.zeros(len(centroids), dtype=np.int64)
     for r in tagged.groupBy("list").count().collect():
         sizes[r["list"]] = r["count"]

@@ -73,3 +73,21 @@ def test_every_movie_finds_its_neighbours(spark, mid_dir, monkeypatch):
         tenth = np.sort(scores, axis=1)[:, -10]
         hits = sum(r["similarity"] >= tenth[place[r["imdb_id"]]] - 1e-6 for r in pairs)
         assert hits / len(pairs) >= recall
+
+
+def test_centroids_come_from_a_bounded_number_of_ready_unit_vectors(spark, mid_dir, monkeypatch):
+    seen = []
+
+    class Recorder(ann.KMeans):
+        def fit(self, dataset, params=None):
+            seen.append((dataset.count(), dataset._jdf.queryExecution().optimizedPlan().toString()))
+            return super().fit(dataset, params)
+
+    monkeypatch.setattr(ann, "KMeans", Recorder)
+    monkeypatch.setattr(ann, "TRAINING_ROWS", 100, raising=False)
+    movies = build_vector_table(Tables(spark, mid_dir).movie_vectors)
+    movies = movies.crossJoin(spark.range(3)).selectExpr("concat(imdb_id, '-', id) as imdb_id", "embedding")
+    index = build_ivf(movies, n_lists=4)
+    (rows, plan), = seen
+    assert 100 < rows < 300 and index.sizes.sum() == index.movies.count() == movies.count() > 400
+    assert "aggregate(" not in plan  # the norm would be computed for each value of a vector
