@@ -243,6 +243,11 @@ def _may_link(size: str, other_size: str, parity: str, other_parity: str) -> Col
             & (reduce(Column.__add__, bits) <= both - 2 * least))
 
 
+def _unsettled(lists: DataFrame) -> DataFrame:
+    """Members that may have an untried partner: those with the central one are tried, and so are all lists of two."""
+    return lists.filter("length > 2 and node != pivot")
+
+
 def _pairs(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -290,8 +295,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .withColumn("shares", shares)
              .withColumns({"smaller": F.lag("size").over(by_size), "larger": F.lead("size").over(by_size)})
              .filter(near("smaller") | near("larger"))
-             .withColumn("pivot", F.max_by("node", F.struct("shares", "node")).over(one_list))
-             .select("key", "node", "size", "pivot").checkpoint())
+             .withColumns({"pivot": F.max_by("node", F.struct("shares", "node")).over(one_list),
+                           "length": F.count("*").over(one_list)})
+             .select("key", "node", "size", "pivot", "length").checkpoint())
     profiles = (described.filter("node is not null").join(large.select("node").distinct(), "node", "left_semi")
                 .select("node", "size", "profile", "parity").dropDuplicates(["node"]).checkpoint())
     tried = large.filter("node != pivot").select(*_pairs("node", "pivot")).distinct()
@@ -299,7 +305,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = connected_components(links)
 
     # Every pair that is still apart has a member outside its list's main component.
-    placed = (large.join(groups, "node", "left")
+    placed = (_unsettled(large).join(groups, "node", "left")
               .select("key", "node", "size", F.coalesce("component", "node").alias("component")))
     main = (placed.groupBy("key", "component").count()
             .groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main")))

@@ -1,6 +1,6 @@
 import re
 
-from cinerank.llm.jaccard import SMALL, near_duplicate_groups
+from cinerank.llm.jaccard import SMALL, _unsettled, near_duplicate_groups
 
 
 def by_hand(texts):
@@ -41,3 +41,9 @@ def test_repeated_rows_and_empty_table(make_docs):
     rows = near_duplicate_groups(make_docs([(4, "a b c"), (4, "a b c"), (2, "a b c"), (None, "a b c")])).collect()
     assert sorted((r["component_id"] for r in rows)) == [2, 2, 2, 2]
     assert near_duplicate_groups(make_docs([(1, "x")]).limit(0)).count() == 0
+
+
+def test_settled_pairs_are_not_looked_at_again(spark):
+    lists = spark.createDataFrame([(1, 10, 11, 2), (1, 11, 11, 2), (2, 10, 11, 3), (2, 11, 11, 3), (2, 12, 11, 3)],
+                                  "key long, node long, pivot long, length long")
+    assert sorted((r["key"], r["node"]) for r in _unsettled(lists).collect()) == [(2, 10), (2, 12)]
