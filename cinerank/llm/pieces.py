@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
+import sys
 import zlib
 from array import array
 from bisect import insort
@@ -61,7 +62,6 @@ class Lattice(NamedTuple):
     place: np.ndarray    # characters of the word up to its end
     score: np.ndarray
     piece: np.ndarray
-    char: np.ndarray     # last character, counted over all words
     root: np.ndarray     # first node of every word
     leaf: np.ndarray     # last node of every word
 
@@ -95,34 +95,74 @@ class PieceModel:
         self._score, self._size = self.score.tolist(), self.length.tolist()
         self.written = {i: text.replace(SPACE, " ").encode() for i, text in self.text.items()}
         self.written |= {i: bytes([value]) for value, i in enumerate(self.byte_ids)}
+        self._bytes = pa.array([self.written.get(i, b"") for i in ids], pa.large_binary())
+        self._grow_tree({self.text[i]: i for i in self.finder.values()})
+
+    def _grow_tree(self, pieces: dict[str, int]) -> None:
+        """The pieces as a tree of their beginnings, in tables that serve many characters at once.
+
+        State 0 is none.  States that lead on come first.
+        """
+        inner = {text[:size] for text in pieces for size in range(1, len(text))}
+        state = {text: i for i, text in enumerate([*inner, *(pieces.keys() - inner)], 1)}
+        self._inner = len(inner)
+        self._piece = np.array([-1, *[pieces.get(text, -1) for text in state]])
+        self._first = np.zeros(sys.maxunicode + 1, np.int32)     # by character
+        self._letter = np.zeros(sys.maxunicode + 1, np.int32)    # column of a character in the next table
+        letters = sorted({ord(c) for text in state for c in text[1:]})
+        self._letter[letters] = np.arange(1, len(letters) + 1)
+        self._next = np.zeros((len(inner) + 1, len(letters) + 1), np.int32)
+        for text, number in state.items():
+            if len(text) == 1:
+                self._first[ord(text)] = number
+            else:
+                self._next[state[text[:-1]], self._letter[ord(text[-1])]] = number
+
+    def _fits(self, code: np.ndarray, leaf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For every length from 1: where pieces of this length start, and which; -1 for a character without one."""
+        inside = np.ones(len(code), dtype=bool)
+        inside[leaf] = False
+        letter = self._letter[code]
+        letter[leaf] = 0
+        start = np.flatnonzero(inside)
+        state = self._first[code[start]]
+        found = [(start, self._piece[state])]
+        while len(start):
+            on = np.flatnonzero((state > 0) & (state <= self._inner))
+            start = start[on]
+            state = self._next[state[on], letter[start + len(found)]]
+            piece = self._piece[state]
+            hit = np.flatnonzero(piece >= 0)
+            found.append((start[hit], piece[hit]))
+        return found
 
     def lattice(self, words: list[str]) -> Lattice:
         """The pieces that fit into the words, for all words at once."""
-        joined = "".join(words)
         sizes = np.array([len(w) for w in words])
-        first = np.cumsum(sizes) - sizes
-        word = np.repeat(np.arange(len(words)), sizes)
-        found = np.fromiter(chain.from_iterable(self.finder.iter(joined)), np.int64).reshape(-1, 2)
-        last, piece = found[:, 0], found[:, 1]
-        begin = last + 1 - self.length[piece]
-        inside = begin >= first[word[last]]
-        last, piece, begin = last[inside], piece[inside], begin[inside]
-        bare = np.ones(len(joined), dtype=bool)
-        bare[last[begin == last]] = False
-        bare = np.flatnonzero(bare)  # characters without a piece of their own
-        code = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)[bare]
-        width = 1 + (code > 0x7F).astype(np.int64) + (code > 0x7FF) + (code > 0xFFFF)
-        score = self.score[piece]
-        if len(bare):
-            at = np.searchsorted(last, bare, side="right")
-            score, piece = np.insert(score, at, _BYTE_SCORE * width), np.insert(piece, at, -1)
-            last, begin = np.insert(last, at, bare), np.insert(begin, at, bare)
-        # Pieces come by their end, longest first; a stable sort by place keeps that order.
-        place = last + 1 - first[word[last]]
+        leaf = np.cumsum(sizes + 1) - 1
+        root = leaf - sizes
+        # Every character stands at the node before it, and a line feed at the last node of a word.
+        code = np.frombuffer("\n".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        found = self._fits(code, leaf)
+        count = np.zeros(len(code), np.int64)
+        for length, (start, _) in enumerate(found, 1):
+            count[start + length] += 1
+        place = np.arange(len(code)) - np.repeat(root, sizes + 1)
         order = np.argsort(place.astype(np.int16) if sizes.max() < 1 << 15 else place, kind="stable")
-        last, begin = last[order], begin[order]
-        return Lattice(begin + word[last], last + 1 + word[last], place[order], score[order], piece[order], last,
-                       first + np.arange(len(words)), first + sizes + np.arange(len(words)))
+        free = np.empty(len(code), np.int64)  # where the next piece that ends at a node is put
+        free[order] = np.cumsum(count[order]) - count[order]
+        source, piece = np.empty(count.sum(), np.int64), np.empty(count.sum(), np.int64)
+        for length in range(len(found), 0, -1):
+            start, which = found[length - 1]
+            at = free[start + length]
+            source[at], piece[at] = start, which
+            free[start + length] += 1
+        target = np.repeat(order, count[order])
+        score = self.score[piece]
+        bare = np.flatnonzero(piece < 0)
+        char = code[source[bare]]
+        score[bare] = _BYTE_SCORE * (1 + (char > 0x7F).astype(np.int64) + (char > 0x7FF) + (char > 0xFFFF))
+        return Lattice(source, target, np.repeat(place[order], count[order]), score, piece, root, leaf)
 
     def piece_ids(self, piece: int, char: str) -> tuple[int, ...]:
         """Ids that stand for a piece, or for the bytes of a character without one."""
@@ -182,8 +222,8 @@ class PieceModel:
         ids = lattice.piece[edge]
         bare = np.flatnonzero(ids < 0)
         if len(bare):
-            joined, count = "".join(words), np.ones(len(ids), np.int64)
-            written = [self.piece_ids(-1, joined[c]) for c in lattice.char[edge[bare]].tolist()]
+            joined, count = "\n".join(words), np.ones(len(ids), np.int64)
+            written = [self.piece_ids(-1, joined[c]) for c in lattice.source[edge[bare]].tolist()]
             count[bare] = [len(w) for w in written]
             word, ids = np.repeat(word, count), np.repeat(ids, count)
             ids[ids < 0] = np.fromiter(chain.from_iterable(written), np.int64)
@@ -195,6 +235,13 @@ class PieceModel:
         """The text that was encoded."""
         return b"".join(map(self.written.__getitem__, ids)).decode()[1:]
 
+    def decode_all(self, ids: pa.ListArray) -> Iterator[str]:
+        """The text of every list of ids."""
+        written = self._bytes.take(ids.values)
+        ends = np.frombuffer(written.buffers()[1], np.int64)[ids.offsets.to_numpy()].tolist()
+        data = memoryview(written.buffers()[2] or b"")
+        return (str(data[a:b], "utf-8")[1:] for a, b in zip(ends, ends[1:]))
+
 
 def forward_scores(lattice: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Viterbi pass: for every node, the best and second best score up to it, and the last piece of the best.
@@ -306,14 +353,14 @@ def encode_best(docs: DataFrame, model_path: str, count: int = BEST, id_col: str
                         for (doc_id, text), found in zip(part, encoder.encode(text for _, text in part))
                         for rank, (score, ids) in enumerate(found, 1)]
                 ends = np.cumsum([0] + [len(r[3]) for r in rows], dtype=np.int32)
-                ids = pa.array(np.concatenate([r[3] for r in rows]))
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([r[3] for r in rows])))
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array([r[0] for r in rows], pa.int64()),
                     "rank": pa.array([r[1] for r in rows], pa.int32()),
                     "score": pa.array([r[2] for r in rows], pa.float64()),
-                    "ids": pa.ListArray.from_arrays(pa.array(ends), ids),
+                    "ids": ids,
                     "ids_crc32": pa.array([zlib.crc32(r[3]) for r in rows], pa.int64()),
-                    "exact": pa.array([encoder.model.decode(r[3].tolist()) == r[4] for r in rows], pa.bool_())})
+                    "exact": pa.array([text == r[4] for text, r in zip(encoder.model.decode_all(ids), rows)], pa.bool_())})
 
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))

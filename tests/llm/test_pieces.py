@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 import pytest
 
 from cinerank.llm.pieces import SPACE, Encoder, PieceModel, encode_best
@@ -48,3 +49,16 @@ def test_round_trip(make_docs, tokenizer_dir):
     texts = ["", None, " ", "  a  b ", "x\n\ty", "naïve 東京 \U0001f600", f"a{SPACE}b {SPACE}", "z" * 5000, "a b " * 5000]
     rows = encode_best(make_docs(enumerate(texts)), os.path.join(tokenizer_dir, "piece_bpe_32k.model")).collect()
     assert all(r["exact"] for r in rows) and {r["doc_id"] for r in rows} == set(range(len(texts)))
+
+
+def test_pieces_of_many_words_stay_within_them(model):
+    words = [SPACE, SPACE + "the\n", SPACE * 3, SPACE + "then", SPACE + "東"]
+    lattice = model.lattice(words)
+    pieces = {text: i for i, text in model.text.items()}
+    for root, word in zip(lattice.root, words):
+        inside = (lattice.source >= root) & (lattice.target <= root + len(word))
+        found = {(int(s - root), int(e - root)) for s, e in zip(lattice.source[inside], lattice.target[inside])}
+        assert found == {(s, e) for e in range(len(word) + 1) for s in range(e) if word[s:e] in pieces or e == s + 1}
+    texts = ["", "naïve 東京 \U0001f600", "a\nb"]
+    ids = [memoryview(b"".join(model.best_ids([SPACE + t.replace(" ", SPACE)])[2])).cast("i").tolist() for t in texts]
+    assert list(model.decode_all(pa.array(ids, pa.list_(pa.int32())))) == texts
