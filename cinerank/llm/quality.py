@@ -4,8 +4,8 @@ An interpolated modified Kneser-Ney model of byte n-grams within words is
 trained on trusted documents.  Tasks count n-grams of their own texts; counts,
 context totals and lower-order probabilities meet in joins sharded by n-gram,
 so the model is built without any task seeing all of it.  Documents whose
-perplexity lies above a quantile of held-out trusted documents of their
-language are rejected.
+perplexity lies above a quantile of the trusted documents of their language are
+rejected; for this quantile, each half of them is read with a model of the other.
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ ORDER = 5
 # learns how rarely good text repeats a word.
 REPEAT = 1
 
-# A document passes with a perplexity up to this quantile of held-out trusted
-# ones of its language, widened by the margin.
+# A document passes with a perplexity up to this quantile of the trusted ones of
+# its language, widened by the margin.
 QUANTILE = 0.95
 MARGIN = 1.5
 
@@ -174,6 +174,8 @@ class _Part:
         self.before = before
 
     def _find(self, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), np.nan)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, values[at], np.nan)
 
@@ -261,9 +263,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """Add ``perplexity``, ``threshold`` and ``keep`` to every document.
 
     Trusted documents are those that ``labels`` (doc_id, quality, toxic) marks
-    as good and not toxic, and all of them count.  Four fifths train the
-    model; the last fifth, which the model has not seen, sets a threshold per
-    language (languages without one use the threshold of all).  Texts without words, null ones included, have
+    as good and not toxic.  All of them train the model, and all of them set
+    the threshold of their language (languages without any use the threshold
+    of all).  A model finds the texts it was trained on too likely, so for the
+    thresholds each half is read with a model of the other half.  Texts without words, null ones included, have
     a null perplexity and are rejected.  When no document is trusted, all are
     kept.  Repeated rows give repeated results and all columns are kept,
     but for earlier ones of the names that are added.
@@ -278,25 +281,26 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     many = trusted.count()
     if many <= BROADCAST_IDS:
         trusted = F.broadcast(trusted)
-    held_out = F.pmod(F.xxhash64("trusted_id"), F.lit(5)) == 0
+    half = F.pmod(F.xxhash64("trusted_id"), F.lit(2))
     known = (docs.select(F.col(id_col).cast("long").alias("trusted_id"), lang_col, text_col)
              .join(trusted, "trusted_id", "left_semi"))
-
-    texts = known.filter(~held_out).select(F.col(text_col).cast("string").alias("text"))
-    model = kneser_ney(count_grams(texts)).checkpoint()
+    halves = [known.filter(half == i).select(lang_col, F.col(text_col).cast("string").alias("text")) for i in (0, 1)]
+    counts = [count_grams(texts).checkpoint() for texts in halves]
+    model = kneser_ney(counts[0].unionByName(counts[1]).groupBy("n", "gram")
+                       .agg(F.sum("count").alias("count"))).checkpoint()
     if not many or model.isEmpty():
         return docs.withColumns({"perplexity": F.lit(None).cast("double"),
                                  "threshold": F.lit(None).cast("double"), "keep": F.lit(True)})
 
     surprise = -F.col("log_p") / F.col("log_p_bytes")
     language = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
-    unseen = (add_log_probability(known.filter(held_out).select(lang_col, text_col), model, text_col)
-              .filter("log_p_bytes > 0")
+    scored = [add_log_probability(texts, kneser_ney(others).checkpoint()) for texts, others in zip(halves, counts[::-1])]
+    unseen = (scored[0].unionByName(scored[1]).filter("log_p_bytes > 0")
               .select(language.alias("lang"), surprise.alias("surprise"), "log_p_bytes"))
     typical = F.sum(F.col("surprise") * F.col("log_p_bytes")) / F.sum("log_p_bytes")
     stats = (unseen.cube("lang").agg(
         typical.alias("typical"),
-        F.percentile_approx("surprise", quantile, 10_000).alias("limit"), F.count("*").alias("n")).collect())
+        F.percentile(F.round("surprise", 4), quantile).alias("limit")).collect())  # rounded, so that few values differ
     by_language = {r["lang"]: (r["typical"], r["limit"]) for r in stats}
     overall = by_language.pop(None, (None, None))
     pick = lambda i: F.coalesce(*[F.when(language == lang, F.lit(v[i])) for lang, v in by_language.items()],

@@ -47,3 +47,13 @@ def test_every_trusted_document_counts_however_many_there_are(spark, rng):
                  for n in (60, 2_500_000))
     assert many.keys() == few.keys()
     assert all(abs(a - b) < 1e-9 * a for i in few for a, b in zip(few[i], many[i]))
+
+
+def test_every_trusted_document_sets_the_threshold_of_its_language(spark, rng):
+    word = lambda: "".join(rng.choices("an er th ing on re st and to of".split(), k=rng.randrange(1, 4)))
+    docs = spark.createDataFrame([(i, " ".join(word() for _ in range(40)), f"l{i}") for i in range(12)],
+                                 "doc_id long, text string, lang string")
+    labels = spark.range(12).selectExpr("id as doc_id", "1 as quality", "0 as toxic")
+    assert len({r["threshold"] for r in score_quality(docs, labels).collect()}) == 12
+    one = score_quality(docs, labels.limit(1)).collect()
+    assert all(r["threshold"] is not None and r["keep"] for r in one)
